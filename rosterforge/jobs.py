@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterforge.plans import roster
+from rosterforge import rules
+from rosterforge.plans import advising, identity, quality, roster, summaries
 from rosterforge.rules import RosterOptions
+from rosterforge.session import job_folder
+from rosterforge.sinks.text import print_delimited
 from rosterforge.sources.tables import SourceTables
 
 #: Advisor and sign-in address used when none is given: the general advising office.
@@ -127,3 +130,207 @@ def primary_phones_only(spark: SparkSession, folder: str,
     """An advisor's roster whose phone strings list primary numbers only."""
     return roster.advisor_roster(tables(spark, folder), advisor_id,
                                  RosterOptions(primary_phones_only=True))
+
+
+# --------------------------------------------------------------------------- identities
+
+def resolve_identity(spark: SparkSession, folder: str, address: str = DEFAULT_ADDRESS) -> DataFrame:
+    """Person and legal name behind a typed sign-in address."""
+    return identity.resolve_identity(tables(spark, folder), address)
+
+
+def screen_identities(spark: SparkSession, folder: str,
+                      suffix: str = rules.INSTITUTIONAL_SUFFIX) -> DataFrame:
+    """Screen every stored e-mail address as a sign-in request."""
+    return identity.screen_identities(tables(spark, folder), suffix=suffix)
+
+
+def identity_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The identity sign-in gives each stored preferred address."""
+    return identity.identity_directory(tables(spark, folder))
+
+
+def preferred_address_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Preferred addresses claimed by two or more persons."""
+    return identity.preferred_address_conflicts(tables(spark, folder))
+
+
+def advisor_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every advisor with legal name and institutional address."""
+    return identity.advisor_directory(tables(spark, folder))
+
+
+# --------------------------------------------------------------------------- source checks
+
+def missing_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows missing a required text field."""
+    return quality.missing_fields(tables(spark, folder))
+
+
+def table_preview(spark: SparkSession, folder: str, name: str = "person") -> DataFrame:
+    """Print up to five rows of a table with a header and the row count; return the rows."""
+    rows = quality.table_preview(tables(spark, folder), name)
+    print_delimited(rows)
+    return rows
+
+
+def table_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs, empty strings and repeated rows per column of every source table."""
+    return quality.table_quality_report(tables(spark, folder))
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Split validated tables into clean and quarantined rows under ``output``; return the
+    bad-row counts per table and reason."""
+    out = output or job_folder(spark, "quarantine_bad_rows")
+    return quality.quarantine_bad_rows(tables(spark, folder), f"{out}/clean", f"{out}/quarantine")
+
+
+def grade_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit requests with two or more grade rows."""
+    return quality.grade_duplicates(tables(spark, folder))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows pointing to a missing person or audit request."""
+    return quality.orphan_references(tables(spark, folder))
+
+
+def contact_type_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact rows whose type code is unknown."""
+    return quality.contact_type_misses(tables(spark, folder))
+
+
+# --------------------------------------------------------------------------- summaries
+
+def shared_advisees(spark: SparkSession, folder: str) -> DataFrame:
+    """Students with primary links to two or more advisors."""
+    return summaries.shared_advisees(tables(spark, folder))
+
+
+def shared_student_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Student ids carried by two or more persons."""
+    return summaries.shared_student_ids(tables(spark, folder))
+
+
+def current_person_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Current identification rows of every person."""
+    return summaries.current_person_names(tables(spark, folder))
+
+
+def name_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Former ids and names per person."""
+    return summaries.name_change_history(tables(spark, folder))
+
+
+def advisor_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary advisors per student and term."""
+    return summaries.advisor_change_history(tables(spark, folder))
+
+
+def current_path_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Status codes of each study path's latest status term."""
+    return summaries.current_path_status(tables(spark, folder))
+
+
+def latest_student_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Status codes of each person's latest status term."""
+    return summaries.latest_student_status(tables(spark, folder))
+
+
+def cycle_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms enrolled and cycle span per study path."""
+    return summaries.cycle_progression(tables(spark, folder))
+
+
+def enrolment_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolled paths and persons per term and programme."""
+    return summaries.enrolment_by_term(tables(spark, folder))
+
+
+def program_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Study paths whose programme changed."""
+    return summaries.program_changes(tables(spark, folder))
+
+
+def admission_cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Students admitted per term and programme."""
+    return summaries.admission_cohort_sizes(tables(spark, folder))
+
+
+def gpa_by_program(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade-average summary per programme."""
+    return summaries.gpa_by_program(tables(spark, folder))
+
+
+def approx_gpa_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile grade per programme."""
+    return summaries.approx_gpa_quantiles(tables(spark, folder))
+
+
+def approx_advisees_per_advisor(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct advisees per advisor."""
+    return summaries.approx_advisees_per_advisor(tables(spark, folder))
+
+
+def attribute_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Study paths per category code of their latest attribute term."""
+    return summaries.attribute_category_counts(tables(spark, folder))
+
+
+def repeated_email_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses repeated in a person's e-mail string."""
+    return summaries.repeated_email_items(tables(spark, folder))
+
+
+def year_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Active students per programme, campus and year level."""
+    return summaries.year_level_distribution(tables(spark, folder))
+
+
+# --------------------------------------------------------------------------- advising views
+
+DEFAULT_AS_OF = "202220"
+DEFAULT_FROM_TERM, DEFAULT_TO_TERM = "202120", "202220"
+
+
+def advisor_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Advisees, roster students and roster rows per advisor."""
+    return advising.advisor_load(tables(spark, folder))
+
+
+def students_without_advisor(spark: SparkSession, folder: str) -> DataFrame:
+    """Active students without any primary advisor link."""
+    return advising.students_without_advisor(tables(spark, folder))
+
+
+def contact_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster students without e-mail or phone, per advisor."""
+    return advising.contact_coverage(tables(spark, folder))
+
+
+def inactive_path_advisees(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster paths that later became inactive."""
+    return advising.inactive_path_advisees(tables(spark, folder))
+
+
+def advisee_sample(spark: SparkSession, folder: str, fraction: float = 0.1,
+                   seed: int = 42) -> DataFrame:
+    """Reproducible sample of roster (advisor, student) pairs."""
+    return advising.advisee_sample(tables(spark, folder), fraction, seed)
+
+
+def roster_as_of_term(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """All advisors' rosters as they stood at a past term."""
+    return advising.roster_as_of_term(tables(spark, folder), as_of)
+
+
+def advisor_roster_changes(spark: SparkSession, folder: str, from_term: str = DEFAULT_FROM_TERM,
+                           to_term: str = DEFAULT_TO_TERM) -> DataFrame:
+    """Roster entries gained or lost between two terms."""
+    return advising.advisor_roster_changes(tables(spark, folder), from_term, to_term)
+
+
+def roster_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each missing advisee dropped out of the roster."""
+    return advising.roster_exclusions(tables(spark, folder))

@@ -58,7 +58,7 @@ def advisee_cohort(t: SourceTables, advisor_id: int) -> DataFrame:
 
 # --------------------------------------------------------------------------- active students
 
-def _current_paths(t: SourceTables, persons: DataFrame | None) -> DataFrame:
+def current_paths(t: SourceTables, persons: DataFrame | None = None) -> DataFrame:
     """Steps 1 and 2: active path rows of persons with a current id row and an active status,
     keeping the latest term per (student_id, person_id, path_no)."""
     paths = t.read("study_path", ["person_id", "path_no", "term"],
@@ -78,9 +78,9 @@ def _current_paths(t: SourceTables, persons: DataFrame | None) -> DataFrame:
         [F.col("term").desc_nulls_first(), *_asc("last_name", "first_name")])
 
 
-def _path_curricula(t: SourceTables, paths: DataFrame, options: RosterOptions) -> DataFrame:
-    """Step 3: the latest (or earliest) rolled learner curriculum of each path, kept only at a
-    roster level."""
+def ranked_curricula(t: SourceTables, paths: DataFrame, options: RosterOptions) -> DataFrame:
+    """Step 3 before its level check: the latest (or earliest) rolled learner curriculum
+    version of each path kept by step 2, with its level."""
     where = (F.col("roll_ind") == rules.YES) & (F.col("module") == rules.LEARNER_MODULE)
     if options.active_curriculum_only:
         where = where & (F.col("activity") == rules.ACTIVE_CURRICULUM)
@@ -90,9 +90,14 @@ def _path_curricula(t: SourceTables, paths: DataFrame, options: RosterOptions) -
         .join(curricula, ["person_id", "path_no"])
     seq = F.col("seq_no").asc_nulls_last() if options.earliest_curriculum \
         else F.col("seq_no").desc_nulls_first()
-    newest = latest_per_key(rows, ["student_id", "person_id", "path_no"],
-                            [seq, *_asc("program", "campus", "level", "admit_term")])
-    return newest.where(F.col("level").isin(*rules.ROSTER_LEVELS)).drop("level")
+    return latest_per_key(rows, ["student_id", "person_id", "path_no"],
+                          [seq, *_asc("program", "campus", "level", "admit_term")])
+
+
+def _path_curricula(t: SourceTables, paths: DataFrame, options: RosterOptions) -> DataFrame:
+    """Step 3: the counted curriculum version of each path, kept only at a roster level."""
+    return ranked_curricula(t, paths, options) \
+        .where(F.col("level").isin(*rules.ROSTER_LEVELS)).drop("level")
 
 
 def _one_row_per_programme(rows: DataFrame, scope: list[str], options: RosterOptions) -> DataFrame:
@@ -117,7 +122,7 @@ def student_paths(t: SourceTables, persons: DataFrame | None = None,
                   options: RosterOptions = RosterOptions()) -> DataFrame:
     """Steps 1 to 3 of ``active_students``: one row per (student_id, person_id, path_no) with
     its names and the curriculum version that counts. Independent of any advisor."""
-    return _path_curricula(t, _current_paths(t, persons), options)
+    return _path_curricula(t, current_paths(t, persons), options)
 
 
 def active_students(t: SourceTables, persons: DataFrame | None = None,

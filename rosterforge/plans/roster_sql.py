@@ -178,7 +178,8 @@ ORDER BY s.last_name ASC NULLS LAST, s.first_name ASC NULLS LAST, s.student_id A
 
 def _roster_sql(advisor_id: int | None = EXAMPLE_ADVISOR_ID, all_advisors: bool = False,
                 earliest: bool = False, active_only: bool = False, merit: bool = False,
-                primary_phones: bool = False, additional: bool = False) -> str:
+                primary_phones: bool = False, additional: bool = False,
+                prefix: str = CLEAN_TABLES) -> str:
     if advisor_id is not None:
         cohort = ("AND s.person_id IN (SELECT person_id FROM advisor_assignment_c "
                   f"WHERE primary_ind = 'Y' AND advisor_id = {advisor_id})")
@@ -188,7 +189,7 @@ def _roster_sql(advisor_id: int | None = EXAMPLE_ADVISOR_ID, all_advisors: bool
     scope_join = ("JOIN (SELECT DISTINCT advisor_id, person_id FROM advisor_assignment_c "
                   "WHERE primary_ind = 'Y') pairs ON pairs.person_id = s.person_id"
                   if all_advisors else "")
-    text = CLEAN_TABLES + ",\n" + _STUDENT_PATHS.format(
+    text = prefix + ",\n" + _STUDENT_PATHS.format(
         cohort=cohort,
         seq_order="ASC NULLS LAST" if earliest else "DESC NULLS FIRST",
         curriculum_filter="AND c.activity = 'ACTIVE'" if active_only else "")

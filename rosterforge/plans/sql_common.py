@@ -13,12 +13,19 @@ from pyspark.sql.types import StringType
 from rosterforge.sources.schemas import SCHEMAS
 
 
-def _clean_cte(name: str) -> str:
+def _clean_cte(name: str, where: str | None = None) -> str:
     cols = ", ".join(
         f"nullif({f.name}, '') AS {f.name}" if isinstance(f.dataType, StringType) else f.name
         for f in SCHEMAS[name].fields)
-    return f"{name}_c AS (SELECT {cols} FROM {name})"
+    condition = f" WHERE {where}" if where else ""
+    return f"{name}_c AS (SELECT {cols} FROM {name}{condition})"
+
+
+def clean_tables(where: dict[str, str] | None = None) -> str:
+    """``WITH`` clause defining the cleaned tables, optionally filtering stored rows."""
+    where = where or {}
+    return "WITH " + ",\n".join(_clean_cte(name, where.get(name)) for name in SCHEMAS)
 
 
 #: ``WITH`` clause defining the cleaned tables; statements continue with ``, ...`` or SELECT.
-CLEAN_TABLES = "WITH " + ",\n".join(_clean_cte(name) for name in SCHEMAS)
+CLEAN_TABLES = clean_tables()
