@@ -11,11 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterforge import rules
-from rosterforge.plans import advising, identity, quality, roster, summaries
+from rosterforge.plans import (
+    advising,
+    clusters,
+    identity,
+    maintenance,
+    quality,
+    risk,
+    roster,
+    summaries,
+)
 from rosterforge.rules import RosterOptions
 from rosterforge.session import job_folder
 from rosterforge.sinks.text import print_delimited
 from rosterforge.sources.tables import SourceTables
+from rosterforge.streaming import jobs as streaming
 
 #: Advisor and sign-in address used when none is given: the general advising office.
 DEFAULT_ADVISOR_ID = 4000000002
@@ -334,3 +344,76 @@ def advisor_roster_changes(spark: SparkSession, folder: str, from_term: str = DE
 def roster_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """Why each missing advisee dropped out of the roster."""
     return advising.roster_exclusions(tables(spark, folder))
+
+
+# --------------------------------------------------------------------------- lake maintenance
+
+def source_snapshot_ingest(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Copy the snapshot's source tables into ``lake`` with declared schemas and '' as NULL;
+    return rows written per table. The snapshot folder plays the source; a database is read
+    the same way through ``rosterforge.sources.jdbc.jdbc_table_reader``."""
+    out = lake or job_folder(spark, "source_snapshot_ingest")
+    source = SourceTables.from_parquet(spark, folder)
+    return maintenance.ingest_snapshot(spark, source.loader, out)
+
+
+# --------------------------------------------------------------------------- streams
+
+def contact_stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the contact extracts of ``folder`` into the per-person contact table."""
+    run = job_folder(spark, "contact_stream_rollup")
+    contacts = streaming.read_extract_stream(spark, folder, "contact")
+    types = tables(spark, folder).raw("contact_type")
+    return streaming.contact_stream_rollup(spark, contacts, types, f"{run}/output",
+                                           f"{run}/history", f"{run}/checkpoint").read()
+
+
+def attribute_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the attribute extracts of ``folder`` into current categories per path."""
+    run = job_folder(spark, "attribute_stream_latest")
+    attributes = streaming.read_extract_stream(spark, folder, "attribute")
+    return streaming.attribute_stream_latest(spark, attributes, f"{run}/output",
+                                             f"{run}/checkpoint").read()
+
+
+def assignment_stream_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the assignment extracts of ``folder`` into advisee counts per advisor."""
+    run = job_folder(spark, "assignment_stream_cohorts")
+    links = streaming.read_extract_stream(spark, folder, "advisor_assignment")
+    return streaming.assignment_stream_cohorts(spark, links, f"{run}/output",
+                                               f"{run}/checkpoint").read()
+
+
+def contact_changes_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the contact extracts of ``folder`` into change counts per day and kind."""
+    run = job_folder(spark, "contact_changes_per_day")
+    contacts = streaming.read_extract_stream(spark, folder, "contact")
+    return streaming.contact_changes_per_day(spark, contacts, f"{run}/output",
+                                             f"{run}/checkpoint").read()
+
+
+def roster_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream every input table's extracts of ``folder`` into the all-advisor roster table."""
+    run = job_folder(spark, "roster_stream_refresh")
+    streams = {name: streaming.read_extract_stream(spark, folder, name)
+               for name in roster_inputs()}
+    return streaming.roster_stream_refresh(spark, streams, f"{run}/output", f"{run}/history",
+                                           f"{run}/checkpoint").read()
+
+
+def roster_inputs() -> list[str]:
+    """The tables a roster reads."""
+    return ["advisor_assignment", "person", "student_status", "study_path", "curriculum",
+            "audit_request", "audit_gpa", "enrolment", "attribute", "contact", "contact_type"]
+
+
+# --------------------------------------------------------------------------- models
+
+def person_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons linked through shared student ids, addresses or phone numbers, transitively."""
+    return clusters.person_identity_clusters(tables(spark, folder))
+
+
+def academic_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk score and band of every active study path."""
+    return risk.academic_risk_model(tables(spark, folder))

@@ -50,6 +50,11 @@ class SourceTables:
 
         return cls(spark, load, frames)
 
+    @property
+    def loader(self) -> Callable[[str, StructType], DataFrame]:
+        """The function reading one stored table given its declared schema."""
+        return self._loader
+
     def replace(self, **frames: DataFrame) -> SourceTables:
         """A copy in which the named tables are replaced by the given DataFrames."""
         return SourceTables(self.spark, self._loader, {**self._override, **frames})
