@@ -29,7 +29,7 @@ from rosterforge.operators.latest import latest_per_key
 from rosterforge.operators.pivot import category_columns
 from rosterforge.plans import roster
 from rosterforge.rules import ATTRIBUTE_CATEGORIES, YES
-from rosterforge.sinks.tables import KeyedTable, default_buckets
+from rosterforge.sinks.tables import KeyedTable, default_buckets, null_safe_keys
 from rosterforge.sources.schemas import SCHEMAS, TABLE_NAMES
 from rosterforge.sources.tables import SourceTables
 
@@ -142,10 +142,14 @@ def attribute_stream_latest(spark: SparkSession, attributes: DataFrame, output:
     def handle(updated: DataFrame, batch_id: int) -> None:
         _ensure(table, updated)
         touched = updated.select(*keys).distinct()
-        stored = table.read().join(touched, keys, "left_semi")
-        candidates = stored.unionByName(updated)
-        latest = latest_per_key(candidates, keys, [F.col("term").desc_nulls_first()])
-        table.replace_keys(latest, touched)
+        current = table.read()
+        stored = current.join(touched, null_safe_keys(current, touched, keys), "left_semi")
+        # For the same term the updated group holds the newer running maxima, so it wins.
+        candidates = stored.withColumn("_stale", F.lit(1)) \
+            .unionByName(updated.withColumn("_stale", F.lit(0)))
+        latest = latest_per_key(candidates, keys,
+                                [F.col("term").desc_nulls_first(), F.col("_stale")])
+        table.replace_keys(latest.drop("_stale"), touched)
 
     _run(groups, handle, checkpoint, output_mode="update", available_now=available_now)
     return table
