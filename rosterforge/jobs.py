@@ -23,7 +23,7 @@ from rosterforge.plans import (
 )
 from rosterforge.rules import RosterOptions
 from rosterforge.session import job_folder
-from rosterforge.sinks.text import print_delimited
+from rosterforge.sinks.text import json_records, print_delimited
 from rosterforge.sources.tables import SourceTables
 from rosterforge.streaming import jobs as streaming
 
@@ -417,3 +417,19 @@ def person_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def academic_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Risk score and band of every active study path."""
     return risk.academic_risk_model(tables(spark, folder))
+
+
+# --------------------------------------------------------------------------- exports
+
+def advisor_roster_export(spark: SparkSession, folder: str, advisor_id: int = DEFAULT_ADVISOR_ID,
+                          output: str | None = None) -> DataFrame:
+    """Write one advisor's roster as JSON records (NULL fields kept) under ``output``; return
+    one row with the column list and the total written (0 for an empty roster)."""
+    out = output or job_folder(spark, "advisor_roster_export")
+    return json_records(advisor_roster(spark, folder, advisor_id), out)
+
+
+def write_all_advisor_rosters(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write every advisor's roster as one table (not one folder per advisor); return it."""
+    roster.all_advisor_rosters(tables(spark, folder)).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)

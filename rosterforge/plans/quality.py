@@ -38,31 +38,34 @@ def table_preview(t: SourceTables, name: str = "person", n: int = 5) -> DataFram
 
 
 def _profile(t: SourceTables, name: str) -> DataFrame:
-    df = t.raw(name)
+    """One pass per table: group identical rows (combined map-side, so a large group of
+    copies crosses the shuffle as one partial count per task), then derive every count from
+    the distinct rows and their multiplicities."""
     fields = SCHEMAS[name].fields
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    copies = t.raw(name).groupBy(*[f.name for f in fields]).agg(F.count(F.lit(1)).alias("_n"))
+    aggs = [F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
     for f in fields:
-        aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n__{f.name}"))
-        empty = F.count_if(F.col(f.name) == "") if isinstance(f.dataType, StringType) else F.lit(0)
+        aggs.append(F.sum(F.when(F.col(f.name).isNull(), F.col("_n")).otherwise(0))
+                    .alias(f"n__{f.name}"))
+        empty = F.sum(F.when(F.col(f.name) == "", F.col("_n")).otherwise(0)) \
+            if isinstance(f.dataType, StringType) else F.lit(0)
         aggs.append(empty.cast("bigint").alias(f"e__{f.name}"))
-    counts = df.agg(*aggs)
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    counts = copies.agg(*aggs)
     stacked = F.expr("stack({n}, {items}) AS (column_name, nulls, empties)".format(
         n=len(fields),
         items=", ".join(f"'{f.name}', n__{f.name}, e__{f.name}" for f in fields)))
-    return counts.crossJoin(distinct_rows).select(
-        F.lit(name).alias("table_name"), "rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), stacked) \
-        .select("table_name", "column_name", "rows", "nulls", "empties", "repeated_rows")
+    return counts.select(
+        F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows"),
+        (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).alias("repeated_rows"),
+        stacked) \
+        .select("table_name", "column_name", "rows",
+                F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+                F.coalesce("empties", F.lit(0)).cast("bigint").alias("empties"),
+                "repeated_rows")
 
 
 def table_quality_report(t: SourceTables, names=TABLE_NAMES) -> DataFrame:
-    """Rows, NULLs, empty strings and exactly repeated rows of every column of every table.
-
-    Each table is read twice: one global aggregate for the counts and one de-duplication,
-    whose map-side combine collapses repeated rows before the shuffle. The cross join pairs
-    two one-row aggregates.
-    """
+    """Rows, NULLs, empty strings and exactly repeated rows of every column of every table."""
     return reduce(DataFrame.unionByName, [_profile(t, name) for name in names])
 
 

@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from rosterforge.functions.columns import blank_to_null
 from rosterforge.sources.schemas import SCHEMAS
 
 
@@ -31,6 +30,7 @@ class SourceTables:
         self.spark = spark
         self._loader = loader
         self._override = dict(override or {})
+        self._raw: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> SourceTables:
@@ -60,12 +60,23 @@ class SourceTables:
         return SourceTables(self.spark, self._loader, {**self._override, **frames})
 
     def raw(self, name: str) -> DataFrame:
-        """The table as stored, with its declared column order and types."""
+        """The table as stored, with its declared column order and types.
+
+        Each table is resolved once per ``SourceTables``; every branch of a job then starts
+        from the same scan, which also lets Spark reuse identical exchanges.
+        """
+        cached = self._raw.get(name)
+        if cached is not None:
+            return cached
         schema = SCHEMAS[name]
         df = self._override.get(name)
         if df is None:
             df = self._loader(name, schema)
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        if [(f.name, f.dataType) for f in df.schema.fields] != \
+                [(f.name, f.dataType) for f in schema.fields]:
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        self._raw[name] = df
+        return df
 
     def read(self, name: str, columns: Iterable[str] | None = None,
              where: Column | None = None) -> DataFrame:
@@ -80,7 +91,8 @@ class SourceTables:
         schema = SCHEMAS[name]
         wanted = list(columns) if columns is not None else schema.fieldNames()
         kinds = {f.name: f.dataType for f in schema.fields}
-        return df.select(*[
-            blank_to_null(df[c]).alias(c) if isinstance(kinds[c], StringType) else df[c]
-            for c in wanted
+        # One SQL projection keeps the plan identical to blank_to_null and costs one call.
+        return df.selectExpr(*[
+            f"CASE WHEN `{c}` != '' THEN `{c}` END AS `{c}`" if isinstance(kinds[c], StringType)
+            else f"`{c}`" for c in wanted
         ])
