@@ -61,17 +61,19 @@ def screen_identities(t: SourceTables, requests: DataFrame | None = None,
         requests = t.read("contact", ["contact_id", "value"], where=F.col("kind") == rules.EMAIL) \
             .select(F.col("contact_id").alias("request_id"), F.col("value").alias("address"))
     typed = requests.withColumn("__typed", strip_text("address"))
+    # Only well-formed institutional addresses are looked up; blank and foreign ones are
+    # labelled without a join, so a mass of identical blank requests never meets in one task.
+    lookup = (F.col("__typed") != "") & has_suffix("__typed", suffix)
     directory = identity_directory(t).withColumnRenamed("address", "__typed")
-    joined = typed.join(directory, "__typed", "left")
-    status = (F.when(F.col("__typed") == "", "blank")
-              .when(~has_suffix("__typed", suffix), "wrong_domain")
-              .when(F.col("person_id").isNull(), "not_found")
-              .otherwise("ok"))
-    ok = status == "ok"
-    return joined.select(
-        "request_id", "address", status.alias("status"),
-        F.when(ok, F.col("person_id")).alias("person_id"),
-        F.when(ok, F.col("legal_name")).alias("legal_name"))
+    found = typed.where(lookup).join(directory, "__typed", "left") \
+        .select("request_id", "address", F.when(F.col("person_id").isNull(), "not_found")
+                .otherwise("ok").alias("status"), "person_id", "legal_name")
+    rejected = typed.where(~lookup).select(
+        "request_id", "address",
+        F.when(F.col("__typed") == "", "blank").otherwise("wrong_domain").alias("status"),
+        F.lit(None).cast("bigint").alias("person_id"),
+        F.lit(None).cast("string").alias("legal_name"))
+    return found.unionByName(rejected)
 
 
 def preferred_address_conflicts(t: SourceTables) -> DataFrame:

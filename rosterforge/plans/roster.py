@@ -185,8 +185,10 @@ def current_attributes(t: SourceTables, persons: DataFrame | None = None,
 
 
 def _typed_contacts(t: SourceTables, contacts: DataFrame, kind: str) -> DataFrame:
-    types = t.read("contact_type", ["kind", "type_code", "description"],
-                   where=F.col("kind") == kind)
+    """Contacts of ``kind`` with a known type, with the type's description; the code table is
+    broadcast behind a row-count bound."""
+    types = t.code_table("contact_type").where(F.col("kind") == kind) \
+        .select("kind", "type_code", "description")
     return contacts.join(types, ["kind", "type_code"])
 
 
@@ -242,25 +244,32 @@ def phone_rollup(t: SourceTables, persons: DataFrame | None = None,
 
 def _join_branches(t: SourceTables, students: DataFrame, persons: DataFrame | None,
                    options: RosterOptions) -> DataFrame:
+    """Attach the per-path, per-programme and per-person branches to the student rows.
+
+    Branches that share a key are joined with each other first: cycle and attributes are both
+    one row per (person_id, path_no) and come out of windows partitioned that way, the e-mail
+    and phone strings are both one row per person, and the grade rows hang off the audit
+    request. The student rows then take three joins instead of six, and the branch-to-branch
+    joins reuse the partitioning their windows and aggregates already produced.
+    """
     cycle = current_cycle(t, persons, merit=options.merit).withColumnsRenamed(
         {"term": "enrolment_term"})
-    audit = current_audit(t, persons)
-    grades = t.read("audit_gpa", ["person_id", "request_no", "gpa"])
-    if persons is not None:
-        grades = restrict_to_cohort(grades, persons, "person_id")
     attributes = current_attributes(t, persons, options.categories) \
         .withColumnsRenamed({"term": "attribute_term"})
-    emails = email_rollup(t, persons)
-    phones = phone_rollup(t, persons, options.primary_phones_only)
+    per_path = cycle.join(attributes, ["person_id", "path_no"], "left")
+
+    grade_rows = t.read("audit_gpa", ["person_id", "request_no", "gpa"])
+    if persons is not None:
+        grade_rows = restrict_to_cohort(grade_rows, persons, "person_id")
+    grades = current_audit(t, persons).join(grade_rows, ["person_id", "request_no"], "left")
+
+    contacts = email_rollup(t, persons).join(
+        phone_rollup(t, persons, options.primary_phones_only), "person_id", "full_outer")
 
-    rows = students.join(cycle, ["person_id", "path_no"]) \
+    return students.join(per_path, ["person_id", "path_no"]) \
         .withColumn("enrolment_path_no", F.col("path_no")) \
-        .join(audit, ["person_id", "program"], "left") \
-        .join(grades, ["person_id", "request_no"], "left") \
-        .join(attributes, ["person_id", "path_no"], "left") \
-        .join(emails, "person_id", "left") \
-        .join(phones, "person_id", "left")
-    return rows
+        .join(grades, ["person_id", "program"], "left") \
+        .join(contacts, "person_id", "left")
 
 
 def _roster_columns(options: RosterOptions) -> list[str]:
