@@ -54,3 +54,8 @@ def delimited_file(df: DataFrame, path: str, sep: str = "|", null_text: str = "N
     """Write ``df`` as delimited text with a header, NULL written as ``null_text``."""
     df.write.mode("overwrite").option("header", "true").option("sep", sep) \
         .option("nullValue", null_text).csv(path)
+
+
+def row_total(df: DataFrame) -> DataFrame:
+    """One row with the number of rows of ``df``, counted map-side."""
+    return df.agg(F.count(F.lit(1)).alias("total"))
