@@ -43,25 +43,19 @@ def _profile(t: SourceTables, name: str) -> DataFrame:
     the distinct rows and their multiplicities."""
     fields = SCHEMAS[name].fields
     copies = t.raw(name).groupBy(*[f.name for f in fields]).agg(F.count(F.lit(1)).alias("_n"))
-    aggs = [F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
+    sums = ["sum(_n) AS rows", "count(1) AS distinct_rows"]
     for f in fields:
-        aggs.append(F.sum(F.when(F.col(f.name).isNull(), F.col("_n")).otherwise(0))
-                    .alias(f"n__{f.name}"))
-        empty = F.sum(F.when(F.col(f.name) == "", F.col("_n")).otherwise(0)) \
-            if isinstance(f.dataType, StringType) else F.lit(0)
-        aggs.append(empty.cast("bigint").alias(f"e__{f.name}"))
-    counts = copies.agg(*aggs)
-    stacked = F.expr("stack({n}, {items}) AS (column_name, nulls, empties)".format(
-        n=len(fields),
-        items=", ".join(f"'{f.name}', n__{f.name}, e__{f.name}" for f in fields)))
-    return counts.select(
-        F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows"),
-        (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).alias("repeated_rows"),
-        stacked) \
-        .select("table_name", "column_name", "rows",
-                F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
-                F.coalesce("empties", F.lit(0)).cast("bigint").alias("empties"),
-                "repeated_rows")
+        sums.append(f"sum(CASE WHEN `{f.name}` IS NULL THEN _n ELSE 0 END) AS `n__{f.name}`")
+        empty = f"sum(CASE WHEN `{f.name}` = '' THEN _n ELSE 0 END)" \
+            if isinstance(f.dataType, StringType) else "0"
+        sums.append(f"CAST({empty} AS BIGINT) AS `e__{f.name}`")
+    stack = "stack({n}, {items}) AS (column_name, nulls, empties)".format(
+        n=len(fields), items=", ".join(f"'{f.name}', `n__{f.name}`, `e__{f.name}`" for f in fields))
+    return copies.agg(*[F.expr(e) for e in sums]).selectExpr(
+        f"'{name}' AS table_name", "coalesce(rows, 0) AS rows",
+        "coalesce(rows, 0) - distinct_rows AS repeated_rows", stack).selectExpr(
+        "table_name", "column_name", "rows", "CAST(coalesce(nulls, 0) AS BIGINT) AS nulls",
+        "CAST(coalesce(empties, 0) AS BIGINT) AS empties", "repeated_rows")
 
 
 def table_quality_report(t: SourceTables, names=TABLE_NAMES) -> DataFrame:
