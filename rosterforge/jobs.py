@@ -293,6 +293,11 @@ def repeated_email_items(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.repeated_email_items(tables(spark, folder))
 
 
+def advisor_caseload_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct primary advisees per advisor and term."""
+    return summaries.advisor_caseload_by_term(tables(spark, folder))
+
+
 def year_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Active students per programme, campus and year level."""
     return summaries.year_level_distribution(tables(spark, folder))

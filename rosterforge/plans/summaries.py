@@ -205,3 +205,11 @@ def year_level_distribution(t: SourceTables) -> DataFrame:
     """Active students per (programme, campus, year level) of the student profiles."""
     return roster.student_profiles(t).groupBy("program", "campus", "year_level").agg(
         F.countDistinct("person_id").alias("students"))
+
+
+def advisor_caseload_by_term(t: SourceTables) -> DataFrame:
+    """Distinct primary advisees per advisor and effective term, to follow caseloads over
+    time."""
+    links = t.read("advisor_assignment", ["advisor_id", "term", "person_id"],
+                   where=F.col("primary_ind") == rules.YES)
+    return links.groupBy("advisor_id", "term").agg(F.countDistinct("person_id").alias("advisees"))

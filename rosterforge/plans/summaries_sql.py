@@ -168,3 +168,8 @@ YEAR_LEVEL_DISTRIBUTION_SQL = "WITH profiles AS (" + STUDENT_PROFILES_SQL + """)
 SELECT program, campus, year_level, count(DISTINCT person_id) AS students FROM profiles
 GROUP BY program, campus, year_level
 """
+
+ADVISOR_CASELOAD_BY_TERM_SQL = CLEAN_TABLES + """
+SELECT advisor_id, term, count(DISTINCT person_id) AS advisees FROM advisor_assignment_c
+WHERE primary_ind = 'Y' GROUP BY advisor_id, term
+"""

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rosterforge.session import job_folder
@@ -50,10 +51,12 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        """Whether the table has been written (its Parquet files can be listed)."""
+        try:
+            self.spark.read.parquet(self.path).schema
+        except AnalysisException:
+            return False
+        return True
 
     def _stored(self) -> DataFrame:
         return self.spark.read.parquet(self.path)

@@ -39,6 +39,8 @@ CASES = {
     "attribute_category_counts": (jobs.attribute_category_counts,
                                   summaries_sql.ATTRIBUTE_CATEGORY_COUNTS_SQL),
     "repeated_email_items": (jobs.repeated_email_items, summaries_sql.REPEATED_EMAIL_ITEMS_SQL),
+    "advisor_caseload_by_term": (jobs.advisor_caseload_by_term,
+                                 summaries_sql.ADVISOR_CASELOAD_BY_TERM_SQL),
     "year_level_distribution": (jobs.year_level_distribution,
                                 summaries_sql.YEAR_LEVEL_DISTRIBUTION_SQL),
     "advisor_load": (jobs.advisor_load, advising_sql.ADVISOR_LOAD_SQL),
