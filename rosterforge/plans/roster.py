@@ -60,7 +60,14 @@ def advisee_cohort(t: SourceTables, advisor_id: int) -> DataFrame:
 
 def current_paths(t: SourceTables, persons: DataFrame | None = None) -> DataFrame:
     """Steps 1 and 2: active path rows of persons with a current id row and an active status,
-    keeping the latest term per (student_id, person_id, path_no)."""
+    keeping the latest term per (student_id, person_id, path_no).
+
+    Every current person row of a person pairs with the same path rows, so the latest active
+    term is first taken per (person_id, path_no), before the join; that window limits each
+    key to one row on the map side, so a person holding a large share of the path rows never
+    reaches the join as one huge group. The second window only breaks ties between several
+    current name rows of one student id.
+    """
     paths = t.read("study_path", ["person_id", "path_no", "term"],
                    where=F.col("status") == rules.ACTIVE_STATUS)
     people = t.read("person", ["person_id", "student_id", "first_name", "last_name"],
@@ -72,7 +79,8 @@ def current_paths(t: SourceTables, persons: DataFrame | None = None) -> DataFram
         paths = restrict_to_cohort(paths, persons, "person_id")
         people = restrict_to_cohort(people, persons, "person_id")
         active = restrict_to_cohort(active, persons, "person_id")
-    rows = paths.join(people, "person_id").join(active, "person_id", "left_semi")
+    latest = latest_per_key(paths, ["person_id", "path_no"], [F.col("term").desc_nulls_first()])
+    rows = latest.join(people, "person_id").join(active.distinct(), "person_id", "left_semi")
     return latest_per_key(
         rows, ["student_id", "person_id", "path_no"],
         [F.col("term").desc_nulls_first(), *_asc("last_name", "first_name")])
@@ -80,18 +88,22 @@ def current_paths(t: SourceTables, persons: DataFrame | None = None) -> DataFram
 
 def ranked_curricula(t: SourceTables, paths: DataFrame, options: RosterOptions) -> DataFrame:
     """Step 3 before its level check: the latest (or earliest) rolled learner curriculum
-    version of each path kept by step 2, with its level."""
+    version of each path kept by step 2, with its level.
+
+    The version order does not depend on the student id, so the version is chosen per
+    (person_id, path_no) on the curriculum rows alone, before they meet the paths.
+    """
     where = (F.col("roll_ind") == rules.YES) & (F.col("module") == rules.LEARNER_MODULE)
     if options.active_curriculum_only:
         where = where & (F.col("activity") == rules.ACTIVE_CURRICULUM)
     curricula = t.read("curriculum", ["person_id", "path_no", "seq_no", "admit_term", "program",
                                       "campus", "level"], where=where)
-    rows = paths.select("student_id", "person_id", "path_no", "first_name", "last_name") \
-        .join(curricula, ["person_id", "path_no"])
     seq = F.col("seq_no").asc_nulls_last() if options.earliest_curriculum \
         else F.col("seq_no").desc_nulls_first()
-    return latest_per_key(rows, ["student_id", "person_id", "path_no"],
-                          [seq, *_asc("program", "campus", "level", "admit_term")])
+    chosen = latest_per_key(curricula, ["person_id", "path_no"],
+                            [seq, *_asc("program", "campus", "level", "admit_term")])
+    return paths.select("student_id", "person_id", "path_no", "first_name", "last_name") \
+        .join(chosen, ["person_id", "path_no"])
 
 
 def _path_curricula(t: SourceTables, paths: DataFrame, options: RosterOptions) -> DataFrame:
