@@ -7,11 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job assumes: adaptive execution re-plans joins and partition counts from
-#: runtime sizes, and skewed shuffle partitions are split at join time.
+#: runtime sizes, and skewed shuffle partitions are split at join time, even where the split
+#: costs a later re-shuffle (a person holding a large share of a table would otherwise keep
+#: one task busy for the whole join).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
