@@ -252,6 +252,35 @@ def phone_rollup(t: SourceTables, persons: DataFrame | None = None,
                  ["main_ind ASC NULLS LAST", "description ASC NULLS LAST", "item ASC"], "phones")
 
 
+def contact_strings(t: SourceTables, persons: DataFrame | None = None,
+                    primary_phones_only: bool = False) -> DataFrame:
+    """Both packed strings of each person in one aggregation: ``emails`` and ``phones``.
+
+    E-mail items and the newest phone versions are unioned and grouped by person once, each
+    string an ordered ``listagg`` filtered to its kind, so the contact rows cross one shuffle
+    for both strings instead of one each plus a join. A person with items of only one kind
+    gets NULL for the other.
+    """
+    emails = email_items(t, persons).select("person_id", "kind", "value", "description",
+                                            "main_ind")
+    phones = _typed_contacts(t, latest_phone_versions(t, persons, primary_phones_only),
+                             rules.PHONE).select("person_id", "kind", "value", "description",
+                                                 "main_ind")
+    main = F.when(F.col("kind") == rules.EMAIL, F.lit(rules.EMAIL_MAIN_LABEL)) \
+        .otherwise(F.lit(rules.PHONE_MAIN_LABEL))
+    label = F.when(F.col("main_ind") == rules.YES, main).otherwise(F.lit(rules.OTHER_LABEL))
+    items = emails.unionByName(phones).withColumn(
+        "item", concat_fields([F.col("value"), F.col("description"), label], rules.PART_SEPARATOR))
+    sep = rules.ITEM_SEPARATOR
+    return items.groupBy("person_id").agg(
+        F.expr(f"listagg(item, '{sep}') WITHIN GROUP (ORDER BY main_ind DESC NULLS FIRST, "
+               f"value ASC NULLS LAST, item ASC) FILTER (WHERE kind = '{rules.EMAIL}')")
+        .alias("emails"),
+        F.expr(f"listagg(item, '{sep}') WITHIN GROUP (ORDER BY main_ind ASC NULLS LAST, "
+               f"description ASC NULLS LAST, item ASC) FILTER (WHERE kind = '{rules.PHONE}')")
+        .alias("phones"))
+
+
 # --------------------------------------------------------------------------- roster
 
 def _join_branches(t: SourceTables, students: DataFrame, persons: DataFrame | None,
@@ -262,7 +291,8 @@ def _join_branches(t: SourceTables, students: DataFrame, persons: DataFrame | No
     one row per (person_id, path_no) and come out of windows partitioned that way, the e-mail
     and phone strings are both one row per person, and the grade rows hang off the audit
     request. The student rows then take three joins instead of six, and the branch-to-branch
-    joins reuse the partitioning their windows and aggregates already produced.
+    joins reuse the partitioning their windows already produced; both contact strings come
+    from one aggregation.
     """
     cycle = current_cycle(t, persons, merit=options.merit).withColumnsRenamed(
         {"term": "enrolment_term"})
@@ -275,8 +305,7 @@ def _join_branches(t: SourceTables, students: DataFrame, persons: DataFrame | No
         grade_rows = restrict_to_cohort(grade_rows, persons, "person_id")
     grades = current_audit(t, persons).join(grade_rows, ["person_id", "request_no"], "left")
 
-    contacts = email_rollup(t, persons).join(
-        phone_rollup(t, persons, options.primary_phones_only), "person_id", "full_outer")
+    contacts = contact_strings(t, persons, options.primary_phones_only)
 
     return students.join(per_path, ["person_id", "path_no"]) \
         .withColumn("enrolment_path_no", F.col("path_no")) \

@@ -117,7 +117,7 @@ def contact_stream_rollup(spark: SparkSession, contacts: DataFrame, contact_type
         known = store.tables({"contact_type": contact_types})
         mine = known.raw("contact").join(touched, "person_id", "left_semi")
         t = known.replace(contact=mine)
-        rows = roster.email_rollup(t).join(roster.phone_rollup(t), "person_id", "full_outer")
+        rows = roster.contact_strings(t)
         _ensure(table, rows)
         table.replace_keys(rows, touched)
 
