@@ -424,6 +424,11 @@ def academic_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return risk.academic_risk_model(tables(spark, folder))
 
 
+def risk_band_outcomes(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of paths per risk band (scored at ``as_of``) that later left active status."""
+    return risk.risk_band_outcomes(tables(spark, folder), as_of)
+
+
 # --------------------------------------------------------------------------- exports
 
 def advisor_roster_export(spark: SparkSession, folder: str, advisor_id: int = DEFAULT_ADVISOR_ID,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rosterforge import rules
 from rosterforge.plans import roster
+from rosterforge.plans.advising import as_of_term
 from rosterforge.plans.summaries import path_programmes
 from rosterforge.sources.tables import SourceTables
 
@@ -81,3 +82,22 @@ def academic_risk_model(t: SourceTables) -> DataFrame:
         .when(F.col("risk_score") >= MEDIUM, "medium").otherwise("low")
     return scored.withColumn("risk_band", band).select(
         "person_id", "path_no", *WEIGHTS, "risk_score", "risk_band")
+
+
+def risk_band_outcomes(t: SourceTables, as_of: str) -> DataFrame:
+    """How the risk bands scored at a past term bore out: per band, the paths scored and the
+    share of them that later received a non-active status.
+
+    Scores use only termed rows up to ``as_of`` (as the rosters of that term saw them); the
+    outcome looks at study-path rows after it, so the check never sees its own future.
+    """
+    scored = academic_risk_model(as_of_term(t, as_of)).select("person_id", "path_no", "risk_band")
+    later = t.read("study_path", ["person_id", "path_no", "term", "status"]) \
+        .where((F.col("term") > F.lit(as_of)) & (F.col("status") != rules.ACTIVE_STATUS)) \
+        .select("person_id", "path_no").distinct().withColumn("left_active", F.lit(1))
+    outcomes = scored.join(later, ["person_id", "path_no"], "left") \
+        .fillna(0, subset=["left_active"])
+    return outcomes.groupBy("risk_band").agg(
+        F.count(F.lit(1)).alias("paths"),
+        F.sum("left_active").cast("bigint").alias("later_inactive"),
+        F.avg("left_active").alias("later_inactive_share"))

@@ -172,3 +172,13 @@ def test_source_snapshot_ingest_keeps_every_row(spark, scratch_dir, snap):
     assert counts == {name: t.raw(name).count() for name in counts}
     lake = maintenance.lake_tables(spark, scratch_dir)
     assert lake.raw("person").where(F.col("student_id") == "").count() == 0
+
+
+def test_risk_band_outcomes_count_every_scored_path(spark):
+    t = SourceTables.from_parquet(spark, snapshot("sf0.01"))
+    bands = {r.risk_band: r for r in risk.risk_band_outcomes(t, "202220").collect()}
+    scored = risk.academic_risk_model(advising.as_of_term(t, "202220"))
+    assert sum(r.paths for r in bands.values()) == scored.count()
+    for r in bands.values():
+        assert 0 <= r.later_inactive <= r.paths
+        assert math.isclose(r.later_inactive_share, r.later_inactive / r.paths)
