@@ -28,11 +28,12 @@ def spark():
     session = build_session("local[4]", "rosterforge-tests", {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
-        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
 
 
