@@ -33,6 +33,8 @@ def test_plans_stay_in_the_jvm_without_pair_explosions(spark, name):
     for line in windows:
         partition_spec = re.search(r"\], \[([^\]]*)\], \[", line)
         assert partition_spec and partition_spec.group(1).strip(), line
+    if "roster" in name or name == "student_profiles":
+        assert windows
 
 
 def test_filters_and_columns_reach_the_scan(spark):
