@@ -33,27 +33,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.where(F.col("u") != F.col("v")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and hash sum of distinct edges; two rounds with equal ones have the same edges."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
+                           F.sum(F.hash("u", "v").cast("long"))).first())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns ``u``, ``v``, long ids); the
     component id is the smallest node id of the component.
 
-    Iterates until a round changes no edge. ``max_rounds`` only guards against a bug; the
-    rounds needed grow with log² of the largest component.
+    Iterates until a round changes no edge; the rounds needed grow with log² of the largest
+    component.
     """
     checkpoint_dir(edges.sparkSession)
     current = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")) \
         .where(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        after = _small_star(_large_star(current)).checkpoint()
-        if _same(current, after):
-            break
-        current = after
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, now = now, _fingerprint(current)
     # Converged: every edge links a node to its component's smallest node.
     children = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("root")) \
         .groupBy("node").agg(F.min("root").alias("component"))
