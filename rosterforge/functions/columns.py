@@ -58,6 +58,11 @@ def strip_text(c: Column | str) -> Column:
     return F.btrim(F.coalesce(_col(c), F.lit("")), F.lit(WHITESPACE))
 
 
+def is_unset(c: Column | str) -> Column:
+    """True for NULL and '', for filters on stored values."""
+    return _col(c).isNull() | (_col(c) == "")
+
+
 def has_suffix(c: Column | str, suffix: str) -> Column:
     """Case-sensitive suffix test."""
     return _col(c).endswith(F.lit(suffix))
@@ -67,4 +72,4 @@ def is_valid_term(c: Column | str) -> Column:
     """True for a six-character term: four digits followed by a known term suffix."""
     c = _col(c)
     suffixes = "|".join(TERM_SUFFIXES)
-    return c.rlike(f"^[0-9]{{4}}({suffixes})$")
+    return c.rlike(f"^[0-9]{{4}}({suffixes})\\z")

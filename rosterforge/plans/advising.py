@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterforge.functions.columns import is_unset
 from rosterforge import rules
 from rosterforge.plans import roster
 from rosterforge.rules import RosterOptions
@@ -106,7 +107,7 @@ def roster_exclusions(t: SourceTables, options: RosterOptions = RosterOptions())
     active_path = persons(t.read("study_path", ["person_id"],
                                  where=F.col("status") == rules.ACTIVE_STATUS), "active_path")
     current_person = persons(t.read("person", ["person_id"],
-                                    where=F.col("change_ind").isNull()
+                                    where=is_unset("change_ind")
                                     & F.col("student_id").isNotNull()
                                     & (F.col("student_id") != "")), "current_person")
     active_status = persons(t.read("student_status", ["person_id"],

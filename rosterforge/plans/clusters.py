@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterforge.functions.columns import is_unset
 from rosterforge.operators.components import connected_components
 from rosterforge.sources.tables import SourceTables
 
@@ -25,7 +26,7 @@ def _star_links(holders: DataFrame, value_cols: list[str]) -> DataFrame:
 
 def identity_links(t: SourceTables) -> DataFrame:
     """Edges (u, v) between persons sharing a current student id or a contact value."""
-    ids = t.read("person", ["person_id", "student_id"], where=F.col("change_ind").isNull()) \
+    ids = t.read("person", ["person_id", "student_id"], where=is_unset("change_ind")) \
         .where(F.col("student_id").isNotNull())
     contacts = t.read("contact", ["person_id", "kind", "value"]).where(F.col("value").isNotNull())
     return _star_links(ids, ["student_id"]).unionByName(_star_links(contacts, ["kind", "value"]))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterforge.functions.columns import is_unset
 from rosterforge.plans import roster
 from rosterforge.rules import RosterOptions
 from rosterforge.sinks.tables import KeyedTable, null_safe_keys
@@ -29,7 +30,9 @@ ROSTER_KEY = ("advisor_id", "person_id", "program", "campus")
 def _group_digests(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: row count and an order-insensitive sum of row hashes."""
     others = [c for c in rows.columns if c not in keys]
-    row_hash = F.xxhash64(*[F.col(c) for c in others]).cast("decimal(38,0)")
+    # The hash skips NULLs, so each column also says whether it holds one.
+    row_hash = F.xxhash64(*[x for c in others for x in (F.col(c), F.col(c).isNull())]) \
+        .cast("decimal(38,0)")
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
                                    F.sum(row_hash).alias("_digest"))
 
@@ -75,7 +78,7 @@ def touched_persons(t: SourceTables, since: dt.datetime) -> DataFrame:
                       where=F.col(column) > F.lit(since).cast("timestamp_ntz"))
         changed.extend(rows.select(F.col(i).alias("person_id")) for i in ids)
     direct = reduce(DataFrame.unionByName, changed).where(F.col("person_id").isNotNull()).distinct()
-    ids = t.read("person", ["person_id", "student_id"], where=F.col("change_ind").isNull()) \
+    ids = t.read("person", ["person_id", "student_id"], where=is_unset("change_ind")) \
         .where(F.col("student_id").isNotNull())
     shared = ids.join(direct, "person_id", "left_semi").select("student_id").distinct()
     neighbours = ids.join(shared, "student_id", "left_semi").select("person_id")
@@ -96,22 +99,24 @@ def refresh_roster(t: SourceTables, table_path: str, since: dt.datetime, state_p
 
     Their rosters are recomputed on the full tables, but only over the cohort pairs of the
     touched persons and of every person sharing a student id with them, so the programme
-    de-duplication sees all competitors. The new high-water timestamp is recorded in
-    ``state_path`` after the table is updated, so a rerun after a stop touches the same
-    persons and writes the same rows.
+    de-duplication sees all competitors. Every branch of the roster reads only their rows. The
+    high-water timestamp is taken before anything else is read, so rows that arrive meanwhile
+    count as new next time. It is recorded in ``state_path`` after the table is updated, so a
+    rerun after a stop touches the same persons and writes the same rows.
     """
     spark = t.spark
     table = KeyedTable(spark, table_path, ["person_id"], buckets)
+    mark = spark.createDataFrame(high_water_mark(t).collect(), "high_water timestamp_ntz")
     touched = touched_persons(t, since).persist()
-    ids = t.read("person", ["person_id", "student_id"], where=F.col("change_ind").isNull()) \
+    ids = t.read("person", ["person_id", "student_id"], where=is_unset("change_ind")) \
         .where(F.col("student_id").isNotNull())
     rivals = ids.join(ids.join(touched, "person_id", "left_semi").select("student_id").distinct(),
                       "student_id", "left_semi").select("person_id").unionByName(touched).distinct()
     pairs = roster.advisor_cohorts(t).join(rivals, "person_id", "left_semi")
-    rosters = roster.all_advisor_rosters(t, options, cohorts=pairs)
+    rosters = roster.all_advisor_rosters(t, options, cohorts=pairs, persons=rivals)
     rows = rosters.join(touched, "person_id", "left_semi").select(*rosters.columns)
     table.replace_keys(rows, touched)
-    high_water_mark(t).write.mode("overwrite").json(state_path)
+    mark.write.mode("overwrite").json(state_path)
     touched.unpersist()
     return table
 

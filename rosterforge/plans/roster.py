@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterforge import rules
-from rosterforge.functions.columns import case_label, ceil_divide, concat_fields
+from rosterforge.functions.columns import case_label, ceil_divide, concat_fields, is_unset
 from rosterforge.operators.latest import latest_per_key
 from rosterforge.operators.lists import ordered_list
 from rosterforge.operators.pivot import pivot_categories
@@ -71,7 +71,7 @@ def current_paths(t: SourceTables, persons: DataFrame | None = None) -> DataFram
     paths = t.read("study_path", ["person_id", "path_no", "term"],
                    where=F.col("status") == rules.ACTIVE_STATUS)
     people = t.read("person", ["person_id", "student_id", "first_name", "last_name"],
-                    where=F.col("change_ind").isNull()
+                    where=is_unset("change_ind")
                     & F.col("student_id").isNotNull() & (F.col("student_id") != ""))
     active = t.read("student_status", ["person_id"],
                     where=F.col("status") == rules.ACTIVE_STATUS)
@@ -199,7 +199,7 @@ def current_attributes(t: SourceTables, persons: DataFrame | None = None,
 def _typed_contacts(t: SourceTables, contacts: DataFrame, kind: str) -> DataFrame:
     """Contacts of ``kind`` with a known type, with the type's description; the code table is
     broadcast behind a row-count bound."""
-    types = t.code_table("contact_type").where(F.col("kind") == kind) \
+    types = t.read("contact_type").where(F.col("kind") == kind) \
         .select("kind", "type_code", "description")
     return contacts.join(types, ["kind", "type_code"])
 
@@ -332,16 +332,18 @@ def advisor_roster(t: SourceTables, advisor_id: int,
 
 
 def all_advisor_rosters(t: SourceTables, options: RosterOptions = RosterOptions(),
-                        cohorts: DataFrame | None = None) -> DataFrame:
+                        cohorts: DataFrame | None = None,
+                        persons: DataFrame | None = None) -> DataFrame:
     """Every advisor's roster in one job, each row tagged with ``advisor_id``.
 
     Per-person work (paths, curricula, cycle, audit, attributes, contacts) runs once over all
     persons; (advisor, person) pairs are attached just before the programme de-duplication,
     which must not let students of different advisors displace each other. Row order is free.
+    ``persons`` restricts every branch; it must hold all persons of ``cohorts``.
     """
     pairs = advisor_cohorts(t) if cohorts is None else cohorts
-    students = active_students(t, None, options, scope_frame=pairs)
-    rows = _join_branches(t, students, None, options)
+    students = active_students(t, persons, options, scope_frame=pairs)
+    rows = _join_branches(t, students, persons, options)
     return rows.select("advisor_id", *_roster_columns(options))
 
 

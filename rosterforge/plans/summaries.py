@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterforge.functions.columns import is_unset
 from rosterforge import rules
 from rosterforge.operators.latest import latest_per_key
 from rosterforge.plans import roster
@@ -35,7 +36,7 @@ def shared_advisees(t: SourceTables) -> DataFrame:
 
 def shared_student_ids(t: SourceTables) -> DataFrame:
     """Student ids carried by the current rows of two or more persons."""
-    current = t.read("person", ["student_id", "person_id"], where=F.col("change_ind").isNull()) \
+    current = t.read("person", ["student_id", "person_id"], where=is_unset("change_ind")) \
         .where(F.col("student_id").isNotNull())
     return _distinct_ids(current, "student_id", "person_id", "persons", "person_ids")
 
@@ -43,7 +44,7 @@ def shared_student_ids(t: SourceTables) -> DataFrame:
 def current_person_names(t: SourceTables) -> DataFrame:
     """Distinct current identification rows per person."""
     return t.read("person", ["person_id", "student_id", "first_name", "last_name"],
-                  where=F.col("change_ind").isNull()).distinct()
+                  where=is_unset("change_ind")).distinct()
 
 
 def name_change_history(t: SourceTables) -> DataFrame:
@@ -164,24 +165,13 @@ def approx_gpa_quantiles(t: SourceTables, accuracy: int = 10000) -> DataFrame:
         .select("program", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def approx_advisees_per_advisor(t: SourceTables, rsd: float = 0.01,
-                                exact_below: int = 1000) -> DataFrame:
-    """Distinct primary advisees per advisor, estimated with HyperLogLog++.
-
-    The sketch has relative standard deviation ``rsd``; advisors whose estimate is under
-    ``exact_below`` get an exact count instead, computed only over their own links, so small
-    counts are always exact while large advisors stay on the sketch.
-    """
+def approx_advisees_per_advisor(t: SourceTables, log_size: int = 14) -> DataFrame:
+    """Distinct primary advisees per advisor from one pass with theta sketches of up to
+    2**``log_size`` entries: exact below about that number, within about 1% above."""
     links = t.read("advisor_assignment", ["advisor_id", "person_id"],
                    where=F.col("primary_ind") == rules.YES)
-    estimates = links.groupBy("advisor_id").agg(
-        F.approx_count_distinct("person_id", rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") < exact_below).select("advisor_id")
-    exact = links.join(small, "advisor_id", "left_semi").distinct() \
-        .groupBy("advisor_id").agg(F.count("person_id").alias("exact"))
-    return estimates.join(exact, "advisor_id", "left").select(
-        "advisor_id", F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
-        .alias("approx_advisees"))
+    return links.groupBy("advisor_id").agg(F.theta_sketch_estimate(F.theta_sketch_agg(
+        "person_id", log_size)).cast("double").alias("approx_advisees"))
 
 
 def attribute_category_counts(t: SourceTables) -> DataFrame:

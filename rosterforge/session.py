@@ -34,15 +34,12 @@ def build_session(master: str | None = None, app_name: str = "rosterforge",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage that survives the loss of any executor. When the
-    setting is absent, a folder under the session's warehouse directory is used and registered
-    as the context's checkpoint directory.
+    It must be storage that all executors share and that survives the loss of any of them. There
+    is no default, since a local folder would lose data on a cluster.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", configured)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)

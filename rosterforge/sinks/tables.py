@@ -5,10 +5,10 @@ some keys rewrites only the buckets that hold them, through Spark's dynamic part
 overwrite: the new content of those buckets is first written to a staging folder under the
 shared checkpoint folder, then swapped in bucket by bucket. Every written bucket carries one
 marker row, so a bucket whose keys all disappear is still rewritten (empty of data) rather
-than left stale.
+than left stale. The markers also tell how many buckets a stored table has.
 
-Replaying an update after a stop gives the same table: the new content of a bucket is a pure
-function of the kept rows and the updates.
+A log beside the table (``<path>.swaps``) names each staged copy before its swap begins. A swap
+that a stop cut short is finished from that copy by the next reader or writer.
 """
 
 from __future__ import annotations
@@ -31,6 +31,15 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Join condition treating NULL key parts as equal to each other."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -38,27 +47,41 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
 
 class KeyedTable:
     """A Parquet table at ``path`` keyed by ``keys`` and split into ``buckets`` hash buckets
-    (by default one per shuffle partition)."""
+    (by default one per shuffle partition). A stored table keeps the number it was written with."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets or default_buckets(spark)
+        self.new_buckets = buckets or default_buckets(spark)
 
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _bucket_of(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
 
     def exists(self) -> bool:
-        """Whether the table has been written (its Parquet files can be listed)."""
-        try:
-            self.spark.read.parquet(self.path).schema
-        except AnalysisException:
-            return False
-        return True
+        """Whether the table has been written."""
+        return is_written(self.spark, self.path)
+
+    def _log_swap(self, staging: str, state: str) -> None:
+        self.spark.createDataFrame([(staging, state)], "staging string, state string") \
+            .coalesce(1).write.mode("append").parquet(f"{self.path}.swaps")
+
+    def _pending_swaps(self) -> list[str]:
+        if not is_written(self.spark, f"{self.path}.swaps"):
+            return []
+        log = self.spark.read.parquet(f"{self.path}.swaps")
+        done = log.where("state = 'done'").select("staging")
+        return [r[0] for r in log.join(done, "staging", "left_anti").select("staging").collect()]
+
+    def _swap(self, staging: str) -> None:
+        self.spark.read.parquet(staging).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
+        self._log_swap(staging, "done")
 
     def _stored(self) -> DataFrame:
+        for staging in self._pending_swaps():
+            self._swap(staging)
         return self.spark.read.parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -71,13 +94,16 @@ class KeyedTable:
         nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in columns.schema.fields]
         return ids.select(*nulls, F.lit(True).alias(MARKER), F.col(BUCKET))
 
-    def _with_helpers(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*rows.columns, F.lit(False).alias(MARKER), self.bucket_of().alias(BUCKET))
+    def _with_helpers(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.select(*rows.columns, F.lit(False).alias(MARKER),
+                           self._bucket_of(buckets).alias(BUCKET))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``."""
-        content = self._with_helpers(rows).unionByName(
-            self._markers(list(range(self.buckets)), rows))
+        for staging in self._pending_swaps():
+            self._log_swap(staging, "done")  # its content is about to be replaced
+        content = self._with_helpers(rows, self.new_buckets).unionByName(
+            self._markers(list(range(self.new_buckets)), rows))
         content.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
 
     def replace_keys(self, updates: DataFrame, touched: DataFrame) -> list[int]:
@@ -87,17 +113,19 @@ class KeyedTable:
         keys without updates are deleted. Returns the rewritten buckets.
         """
         touched = touched.select(*self.keys).distinct()
-        affected = sorted(r[0] for r in touched.select(self.bucket_of().alias("b")).distinct()
-                          .collect())
+        everything = self._stored()
+        buckets = everything.where(MARKER).agg(F.max(BUCKET)).first()[0] + 1
+        affected = sorted(r[0] for r in touched.select(self._bucket_of(buckets).alias("b"))
+                          .distinct().collect())
         if not affected:
             return []
-        stored = self._stored().where(F.col(BUCKET).isin(affected) & ~F.col(MARKER)) \
+        stored = everything.where(F.col(BUCKET).isin(affected) & ~F.col(MARKER)) \
             .drop(BUCKET, MARKER)
         kept = stored.join(touched, null_safe_keys(stored, touched, self.keys), "left_anti")
-        content = self._with_helpers(kept.unionByName(updates.select(*kept.columns))) \
+        content = self._with_helpers(kept.unionByName(updates.select(*kept.columns)), buckets) \
             .unionByName(self._markers(affected, kept))
         staging = job_folder(self.spark, "staging")
         content.write.parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
+        self._log_swap(staging, "staged")
+        self._swap(staging)
         return affected

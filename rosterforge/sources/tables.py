@@ -32,7 +32,6 @@ class SourceTables:
         self._loader = loader
         self._override = dict(override or {})
         self._raw: dict[str, DataFrame] = {}
-        self._small: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> SourceTables:
@@ -80,22 +79,6 @@ class SourceTables:
         self._raw[name] = df
         return df
 
-    def code_table(self, name: str, max_rows: int = 100_000) -> DataFrame:
-        """A code table read as NULL-converted rows, marked for broadcast when it holds at
-        most ``max_rows`` rows.
-
-        The bound is checked by counting at most ``max_rows + 1`` rows, once per
-        ``SourceTables``. Joining to a broadcast code table avoids shuffling the large side
-        on a handful of code values, which would put whole codes into single tasks; a table
-        over the bound has many codes and is shuffle-joined instead.
-        """
-        cached = self._small.get(name)
-        if cached is None:
-            df = self.read(name)
-            cached = F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-            self._small[name] = cached
-        return cached
-
     def read(self, name: str, columns: Iterable[str] | None = None,
              where: Column | None = None) -> DataFrame:
         """The table with '' read as NULL in string columns.

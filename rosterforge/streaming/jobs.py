@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rosterforge.functions.columns import blank_to_null
+from rosterforge.functions.columns import blank_to_null, is_unset
 from rosterforge.operators.latest import latest_per_key
 from rosterforge.operators.pivot import category_columns
 from rosterforge.plans import roster
 from rosterforge.rules import ATTRIBUTE_CATEGORIES, YES
-from rosterforge.sinks.tables import KeyedTable, default_buckets, null_safe_keys
+from rosterforge.sinks.tables import KeyedTable, is_written, null_safe_keys
 from rosterforge.sources.schemas import SCHEMAS, TABLE_NAMES
 from rosterforge.sources.tables import SourceTables
 
@@ -38,13 +38,12 @@ def read_extract_stream(spark: SparkSession, folder: str, name: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet extracts of table ``name`` arriving in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` belong to the table.
+    Files and folders named ``<name>.parquet`` or ``<name>-*.parquet`` belong to the table.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]) \
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def _clean(df: DataFrame, name: str) -> DataFrame:
@@ -71,27 +70,21 @@ def _ensure(table: KeyedTable, schema_of: DataFrame) -> None:
 # --------------------------------------------------------------------------- history store
 
 class HistoryStore:
-    """Rows received per table, partitioned by person bucket and batch id."""
+    """Rows received per table, partitioned by batch id, so that a batch that runs again replaces
+    its own rows under any session settings."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets or default_buckets(spark)
-
-    def _bucket(self, name: str):
-        if "person_id" in SCHEMAS[name].fieldNames():
-            return F.pmod(F.xxhash64("person_id"), F.lit(self.buckets)).cast("int")
-        return F.lit(0)
 
     def append(self, name: str, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*SCHEMAS[name].fieldNames(), self._bucket(name).alias("_bucket"),
-                            F.lit(batch_id).cast("bigint").alias("_batch"))
+        rows = batch.select(*SCHEMAS[name].fieldNames(), F.lit(batch_id).cast("bigint").alias("_batch"))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("_bucket", "_batch").parquet(f"{self.root}/{name}")
+            .partitionBy("_batch").parquet(f"{self.root}/{name}")
 
     def has(self, name: str) -> bool:
         """Whether any batch of ``name`` has been received."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", ["person_id"]).exists()
+        return is_written(self.spark, f"{self.root}/{name}")
 
     def load(self, name: str, schema) -> DataFrame:
         if not self.has(name):
@@ -199,7 +192,7 @@ def contact_changes_per_day(spark: SparkSession, contacts: DataFrame, output: st
 def _refresh_rosters(spark: SparkSession, known: SourceTables, direct: DataFrame,
                      table: KeyedTable) -> None:
     """Recompute and replace the rosters of ``direct`` persons and their student-id sharers."""
-    ids = known.read("person", ["person_id", "student_id"], where=F.col("change_ind").isNull()) \
+    ids = known.read("person", ["person_id", "student_id"], where=is_unset("change_ind")) \
         .where(F.col("student_id").isNotNull())
     shared = ids.join(direct, "person_id", "left_semi").select("student_id").distinct()
     touched = direct.unionByName(ids.join(shared, "student_id", "left_semi").select("person_id")) \
@@ -207,7 +200,7 @@ def _refresh_rosters(spark: SparkSession, known: SourceTables, direct: DataFrame
     rivals = ids.join(ids.join(touched, "person_id", "left_semi").select("student_id").distinct(),
                       "student_id", "left_semi").select("person_id").unionByName(touched).distinct()
     pairs = roster.advisor_cohorts(known).join(rivals, "person_id", "left_semi")
-    rosters = roster.all_advisor_rosters(known, cohorts=pairs)
+    rosters = roster.all_advisor_rosters(known, cohorts=pairs, persons=rivals)
     rows = rosters.join(touched, "person_id", "left_semi").select(*rosters.columns)
     _ensure(table, rows)
     table.replace_keys(rows, touched)
@@ -251,10 +244,10 @@ def roster_stream_refresh(spark: SparkSession, streams: dict[str, DataFrame], ou
         if name in streams:
             _run(streams[name], handler(name), f"{root}/{name}")
 
-    if not KeyedTable(spark, log_path, ["person_id"]).exists():
+    if not is_written(spark, log_path):
         return table
     log = spark.read.parquet(log_path)
-    if KeyedTable(spark, applied_path, ["table_name"]).exists():
+    if is_written(spark, applied_path):
         log = log.join(spark.read.parquet(applied_path), ["table_name", "batch_id"], "left_anti")
     pending = log.persist()
     known = store.tables()
