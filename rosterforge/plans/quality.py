@@ -73,7 +73,7 @@ def quarantine_reason(columns: list[str]):
 
 def split_bad_rows(t: SourceTables, name: str) -> tuple[DataFrame, DataFrame]:
     """(good rows unchanged, bad rows with a ``reason`` column) of one table."""
-    df = t.read(name)
+    df = t.raw(name)
     tagged = df.withColumn("reason", quarantine_reason(df.columns))
     return tagged.where(F.col("reason").isNull()).drop("reason"), \
         tagged.where(F.col("reason").isNotNull())
