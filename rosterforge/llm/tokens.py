@@ -5,28 +5,70 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids a task keeps. Later new words are encoded each time.
+#: Words, and parts of words, whose ids a task keeps. Later new ones are encoded each time.
 KEPT_WORDS = 400_000
 
 #: Texts in which cutting before single spaces could change the tokens: a space before more white
 #: space, white space beyond the usual, or the start of a special token's name.
-UNUSUAL = re.compile(r" \s|[^\S \t\n\r]|[\x1c-\x1f\x85]|<\|")
+UNUSUAL = ("  ", " \n", " \t", " \r", "<|")
+ODD_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+WORD = re.compile(f"[{LETTERS}]+")
+#: Where a token surely ends inside a word: between a letter and an ASCII character that is none.
+#: An apostrophe or a space may belong to the letters after it, and white space to more of it.
+PARTS = re.compile(r"(?<=[%s])(?=[\x00-@\[-`{-\x7f])|(?<!\s\s)(?<=[\x00-\x1f!-&(-@\[-`{-\x7f])(?=[%s])"
+                   % (LETTERS, LETTERS))
 
-class _Ids(dict):
+
+class _Inside(dict):
+    """Ids, as bytes, of parts inside words.
+
+    Parts that are all letters go straight to the tokenizer's model, in the form that its normalizer
+    and splitter would give them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.forms = {c: self._form(chr(c)) for c in range(256) if WORD.match(chr(c))}
+        self.space = self._form(" a").removesuffix("a")
+
+    def _form(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(
+            normalizer.normalize_str(text) if normalizer else text)[0][0]
+
+    def encode(self, part: str, space: str = "") -> bytes:
+        if not WORD.fullmatch(part):
+            return encode_whole(self.tokenizer, space + part)
+        form = part.translate(self.forms)
+        return array("I", [t.id for t in self.model.tokenize(self.space + form if space else form)]).tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.encode(part)
+        if len(self) < KEPT_WORDS:
+            self[part] = ids
+        return ids
+
+
+class _AfterSpace(dict):
     """Ids, as bytes, of words that follow a space."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.inside = _Inside(tokenizer)
 
     def __missing__(self, word: str) -> bytes:
-        ids = encode_whole(self.tokenizer, " " + word)
+        first, *rest = (word,) if word.isalpha() else PARTS.split(word)
+        ids = self[first] + b"".join(map(self.inside.__getitem__, rest)) if rest \
+            else self.inside.encode(word, " ")
         if len(self) < KEPT_WORDS:
             self[word] = ids
         return ids
@@ -37,11 +79,11 @@ def encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
 
 
 @lru_cache(maxsize=4)
-def _loaded(path: str) -> tuple[Tokenizer, _Ids]:
+def _loaded(path: str) -> tuple[Tokenizer, _AfterSpace]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer, _Ids(tokenizer)
+    return tokenizer, _AfterSpace(tokenizer)
 
 
 def encode(path: str, text: str | None) -> np.ndarray:
@@ -54,7 +96,7 @@ def encode(path: str, text: str | None) -> np.ndarray:
     tokenizer, known = _loaded(path)
     if not text:
         return np.zeros(0, np.uint32)
-    if UNUSUAL.search(text):
+    if any(x in text for x in UNUSUAL) or ODD_SPACE.search(text):
         return np.frombuffer(encode_whole(tokenizer, text), np.uint32)
     first, *rest = text.split(" ")
     head = encode_whole(tokenizer, first) if first else b""

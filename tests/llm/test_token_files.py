@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from rosterforge.llm.grammar import compress, expand, read_index, read_range, write_tokens
 from rosterforge.llm.separators import count_tokens
@@ -49,3 +51,16 @@ def test_documents_of_flat_files(spark, scratch_dir, block):
     assert sorted((os.path.basename(r.file), r.document, r.start, r.n_tokens) for r in rows) == [
         ("a.bin", 0, 0, 1), ("a.bin", 1, 2, 0), ("a.bin", 2, 3, 4),
         ("b.bin", 0, 0, 4), ("b.bin", 1, 5, 2), ("d.bin", 0, 0, 0)]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_get_the_ids_of_whole_texts(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    parts = ["a", "B", "the", "Word", "é", "ß", "é", "中", "'", "'s", "'LL", " ", "  ", "\n", "\t", "\r\n", "\xa0",
+             ".", ",", "1", "23", "²", "_", "<|", "÷", "İ", "Σ", "[", "\x00"]
+    chosen = random.Random(3)
+    for _ in range(3000):
+        text = "".join(chosen.choices(parts, k=chosen.randint(1, 14)))
+        assert encode(path, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
