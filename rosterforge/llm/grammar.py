@@ -21,44 +21,63 @@ from rosterforge.llm.tokens import crc32, encode
 
 #: Symbols below are token ids.
 FIRST_RULE = 1 << 20
+SLOT_BITS = 18
 SHARD = ("part int, shard int, doc_ids array<long>, lengths array<long>, n_tokens long, "
          "left array<int>, right array<int>, sizes array<int>, symbols array<int>")
 
 
+def _slots(pairs: np.ndarray, turn: int) -> np.ndarray:
+    """Hash-table slots of pairs; every turn hashes otherwise."""
+    factor = np.uint64(0x9E3779B97F4A7C15 + 0x3C6EF372FE94F82A * turn & 2**64 - 1)
+    return (pairs.view(np.uint64) * factor >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 def compress(ids: np.ndarray, rounds: int = 12, least: int = 8
              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the remaining symbols, the rules (pairs of symbols) and their expanded lengths.
 
     A round replaces every pair that occurs at least ``least`` times. Where two overlap, the more
     frequent one wins. Rounds end early when one removes less than a hundredth of the symbols.
+    Frequent pairs are looked up in a hash table; where two fall on one slot, the rarer one waits
+    for the next round, which hashes otherwise.
     """
     symbols = ids.astype(np.int64)
     rules, sizes = [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64)
-    for _ in range(rounds):
+    for turn in range(rounds):
         if len(symbols) < 2:
             break
         pairs = symbols[:-1] << 32 | symbols[1:]
-        distinct, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        # Low bits of a hash break ties, else only the first pair of a repeated phrase would win.
-        ties = (distinct * 0x1E3779B97F4A7C15 >> 40) & 0xFFFFF
-        weight = np.where(counts >= least, counts << 20 | ties, 0)[which]
+        ranked = np.sort(pairs)
+        first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+        counts = np.diff(first, append=len(ranked))
+        frequent = np.flatnonzero(counts >= least)
+        frequent = frequent[np.argsort(counts[frequent], kind="stable")]
+        held, times = np.zeros((2, 1 << SLOT_BITS), np.int64)
+        slot = _slots(ranked[first[frequent]], turn)
+        held[slot], times[slot] = ranked[first[frequent]], counts[frequent]
+        slot = _slots(pairs, turn)
+        # The slot breaks ties, else only the first pair of a repeated phrase would win.
+        weight = np.where(held[slot] == pairs, times[slot] << SLOT_BITS | slot, 0)
+        weight[weight < least << SLOT_BITS] = 0
         before, after = np.append(0, weight[:-1]), np.append(weight[1:], 0)
         # In a run of one symbol every second pair is taken.
-        place = np.arange(len(which))
-        start = np.maximum.accumulate(np.where(np.append(True, which[1:] != which[:-1]), place, 0))
+        place = np.arange(len(pairs))
+        start = np.maximum.accumulate(np.where(np.append(True, pairs[1:] != pairs[:-1]), place, 0))
         second = (place > start) & ((place - start) % 2 == 0)
-        chosen = ((weight > before) | second) & (weight >= after) & (weight > 0)
-        used = np.bincount(which[chosen], minlength=len(distinct)) > 2
-        at = np.flatnonzero(chosen & used[which])
+        at = np.flatnonzero(((weight > before) | second) & (weight >= after) & (weight > 0))
+        chosen, which, taken = np.unique(slot[at], return_inverse=True, return_counts=True)
+        used = taken > 2
+        at, which = at[used[which]], which[used[which]]
         if len(at) * 100 < len(symbols):
             break
         number = FIRST_RULE + len(sizes) + np.cumsum(used) - 1
-        new = np.stack([distinct[used] >> 32, distinct[used] & 0xFFFFFFFF], axis=1)
+        distinct = held[chosen[used]]
+        new = np.stack([distinct >> 32, distinct & 0xFFFFFFFF], axis=1)
         length = np.where(new < FIRST_RULE, 1, np.append(sizes, 1)[np.maximum(new - FIRST_RULE, 0)
                                                                    .clip(max=len(sizes))])
         rules.append(new)
         sizes = np.concatenate([sizes, length.sum(axis=1)])
-        symbols[at] = number[which[at]]
+        symbols[at] = number[which]
         symbols = np.delete(symbols, at + 1)
     return symbols, np.concatenate(rules), sizes
 
