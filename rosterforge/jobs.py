@@ -14,6 +14,7 @@ from rosterforge import rules
 from rosterforge.plans import (
     advising,
     clusters,
+    delivery,
     identity,
     maintenance,
     quality,
@@ -98,9 +99,17 @@ def advisor_roster(spark: SparkSession, folder: str,
     return roster.advisor_roster(tables(spark, folder), advisor_id)
 
 
-def all_advisor_rosters(spark: SparkSession, folder: str) -> DataFrame:
-    """Every advisor's roster in one job."""
-    return roster.all_advisor_rosters(tables(spark, folder))
+def all_advisor_rosters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write every advisor's roster as one table to the new folder ``output``; return the table."""
+    out = output or job_folder(spark, "all_advisor_rosters")
+    roster.all_advisor_rosters(tables(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def roster_json_delivery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every advisor's roster as JSON records with a summary, written to the new folder ``output``."""
+    out = output or job_folder(spark, "roster_json_delivery")
+    return delivery.roster_json_delivery(tables(spark, folder), out)
 
 
 def student_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,9 +446,3 @@ def advisor_roster_export(spark: SparkSession, folder: str, advisor_id: int = DE
     one row with the column list and the total written (0 for an empty roster)."""
     out = output or job_folder(spark, "advisor_roster_export")
     return json_records(advisor_roster(spark, folder, advisor_id), out)
-
-
-def write_all_advisor_rosters(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Write every advisor's roster as one table (not one folder per advisor); return it."""
-    roster.all_advisor_rosters(tables(spark, folder)).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)

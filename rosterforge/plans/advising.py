@@ -22,8 +22,13 @@ def advisor_load(t: SourceTables) -> DataFrame:
     """Per advisor: advisees linked, distinct students on the roster and roster rows."""
     cohorts = roster.advisor_cohorts(t)
     linked = cohorts.groupBy("advisor_id").agg(F.count("person_id").alias("advisees"))
-    rows = roster.all_advisor_rosters(t, cohorts=cohorts).groupBy("advisor_id").agg(
-        F.countDistinct("person_id").alias("students"), F.count(F.lit(1)).alias("roster_rows"))
+    # A programme has one roster row for each grade row of its newest audit, and at least one.
+    grades = t.read("audit_gpa", ["person_id", "request_no"]) \
+        .groupBy("person_id", "request_no").agg(F.count(F.lit(1)).alias("grades"))
+    audits = roster.current_audit(t).join(grades, ["person_id", "request_no"]).drop("request_no")
+    rows = roster.roster_members(t, cohorts).join(audits, ["person_id", "program"], "left") \
+        .groupBy("advisor_id").agg(F.countDistinct("person_id").alias("students"),
+                                   F.sum(F.coalesce("grades", F.lit(1))).alias("roster_rows"))
     return linked.join(rows, "advisor_id", "left").select(
         "advisor_id", "advisees",
         F.coalesce("students", F.lit(0)).alias("students"),
@@ -39,22 +44,22 @@ def students_without_advisor(t: SourceTables) -> DataFrame:
 
 def contact_coverage(t: SourceTables) -> DataFrame:
     """Per advisor: roster students, and those without an e-mail or a phone string."""
-    rows = roster.all_advisor_rosters(t)
-    return rows.groupBy("advisor_id").agg(
-        F.countDistinct("person_id").alias("students"),
-        F.countDistinct(F.when(F.col("emails").isNull(), F.col("person_id"))).alias("without_email"),
-        F.countDistinct(F.when(F.col("phones").isNull(), F.col("person_id"))).alias("without_phone"))
+    members = roster.roster_members(t).select("advisor_id", "person_id").distinct()
+    return members.join(roster.contact_strings(t), "person_id", "left").groupBy("advisor_id").agg(
+        F.count("person_id").alias("students"),
+        F.count_if(F.col("emails").isNull()).alias("without_email"),
+        F.count_if(F.col("phones").isNull()).alias("without_phone"))
 
 
 def inactive_path_advisees(t: SourceTables) -> DataFrame:
     """Roster paths that later received a non-active status, with the latest such term."""
     paths = t.read("study_path", ["person_id", "path_no", "term", "status"])
-    last_active = paths.groupBy("person_id", "path_no").agg(
-        F.max(F.when(F.col("status") == rules.ACTIVE_STATUS, F.col("term"))).alias("last_active"))
-    later = paths.join(last_active, ["person_id", "path_no"]) \
-        .where((F.col("term") > F.col("last_active")) & (F.col("status") != rules.ACTIVE_STATUS)) \
-        .groupBy("person_id", "path_no").agg(F.max("term").alias("latest_status_term"))
-    keys = roster.all_advisor_rosters(t).select("advisor_id", "person_id", "path_no").distinct()
+    active = F.col("status") == rules.ACTIVE_STATUS
+    later = paths.groupBy("person_id", "path_no").agg(
+        F.max(F.when(active, F.col("term"))).alias("last_active"),
+        F.max(F.when(~active, F.col("term"))).alias("latest_status_term")) \
+        .where("latest_status_term > last_active")
+    keys = roster.roster_members(t).select("advisor_id", "person_id", "path_no").distinct()
     return keys.join(later, ["person_id", "path_no"]) \
         .select("advisor_id", "person_id", "path_no", "latest_status_term")
 
@@ -65,7 +70,7 @@ def advisee_sample(t: SourceTables, fraction: float = 0.1, seed: int = 42) -> Da
     Each pair is kept when a seeded hash of the pair falls below ``fraction``, so the sample
     depends only on the pair and the seed, not on partitioning or task order.
     """
-    pairs = roster.all_advisor_rosters(t).select("advisor_id", "person_id").distinct()
+    pairs = roster.roster_members(t).select("advisor_id", "person_id").distinct()
     scale = float(1 << 53)
     draw = F.pmod(F.xxhash64(F.lit(seed), "advisor_id", "person_id"), F.lit(1 << 53)) / F.lit(scale)
     return pairs.where(draw < F.lit(fraction))
@@ -88,18 +93,23 @@ def advisor_roster_changes(t: SourceTables, from_term: str, to_term: str) -> Dat
 
     Keys are compared as sets (NULL programme or campus equal to itself).
     """
-    before = roster_as_of_term(t, from_term).select(*ROSTER_KEY).distinct()
-    after = roster_as_of_term(t, to_term).select(*ROSTER_KEY).distinct()
-    added = after.subtract(before).withColumn("change", F.lit("added"))
-    removed = before.subtract(after).withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    def entries(term: str, later: bool) -> DataFrame:
+        return roster.roster_members(as_of_term(t, term)).select(*ROSTER_KEY, F.lit(later).alias("later"))
+
+    return entries(from_term, False).unionByName(entries(to_term, True)).groupBy(*ROSTER_KEY) \
+        .agg(F.min("later").alias("first"), F.max("later").alias("last")).where("first = last") \
+        .select(*ROSTER_KEY, F.when(F.col("last"), "added").otherwise("removed").alias("change"))
 
 
 def roster_exclusions(t: SourceTables, options: RosterOptions = RosterOptions()) -> DataFrame:
     """For each advisee missing from its advisor's roster, the first stage that dropped it."""
     cohorts = roster.advisor_cohorts(t)
-    kept = roster.all_advisor_rosters(t, options, cohorts=cohorts).select("advisor_id", "person_id")
-    missing = cohorts.join(kept, ["advisor_id", "person_id"], "left_anti")
+    enrolled = t.read("enrolment", ["person_id", "path_no"]).distinct().withColumn("enrolled", F.lit(True))
+    placed = roster.active_students(t, None, options, scope_frame=cohorts) \
+        .join(enrolled, ["person_id", "path_no"], "left").groupBy("advisor_id", "person_id") \
+        .agg((F.count("enrolled") > 0).alias("on_roster"))
+    missing = cohorts.join(placed, ["advisor_id", "person_id"], "left") \
+        .where("on_roster is null or not on_roster")
 
     def persons(df: DataFrame, flag: str) -> DataFrame:
         return df.select("person_id").distinct().withColumn(flag, F.lit(True))
@@ -112,21 +122,19 @@ def roster_exclusions(t: SourceTables, options: RosterOptions = RosterOptions())
                                     & (F.col("student_id") != "")), "current_person")
     active_status = persons(t.read("student_status", ["person_id"],
                                    where=F.col("status") == rules.ACTIVE_STATUS), "active_status")
-    step3 = roster.ranked_curricula(t, roster.current_paths(t), options)
-    learner = persons(step3, "learner")
-    level = persons(step3.where(F.col("level").isin(*rules.ROSTER_LEVELS)), "level_ok")
-    placed = roster.active_students(t, None, options, scope_frame=cohorts) \
-        .select("advisor_id", "person_id").distinct().withColumn("placed", F.lit(True))
+    # NULL for persons without a learner curriculum.
+    at_level = F.coalesce(F.col("level").isin(*rules.ROSTER_LEVELS), F.lit(False))
+    level = roster.ranked_curricula(t, roster.current_paths(t), options) \
+        .groupBy("person_id").agg(F.max(at_level).alias("level_ok"))
 
     flags = missing
-    for frame in (active_path, current_person, active_status, learner, level):
+    for frame in (active_path, current_person, active_status, level):
         flags = flags.join(frame, "person_id", "left")
-    flags = flags.join(placed, ["advisor_id", "person_id"], "left")
     reason = (F.when(F.col("active_path").isNull(), "no_active_path")
               .when(F.col("current_person").isNull(), "no_current_person")
               .when(F.col("active_status").isNull(), "no_active_status")
-              .when(F.col("learner").isNull(), "no_learner_curriculum")
-              .when(F.col("level_ok").isNull(), "level")
-              .when(F.col("placed").isNull(), "displaced")
+              .when(F.col("level_ok").isNull(), "no_learner_curriculum")
+              .when(~F.col("level_ok"), "level")
+              .when(F.col("on_roster").isNull(), "displaced")
               .otherwise("no_enrolment"))
     return flags.select("advisor_id", "person_id", reason.alias("reason"))

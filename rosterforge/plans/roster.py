@@ -347,6 +347,15 @@ def all_advisor_rosters(t: SourceTables, options: RosterOptions = RosterOptions(
     return rows.select("advisor_id", *_roster_columns(options))
 
 
+def roster_members(t: SourceTables, cohorts: DataFrame | None = None) -> DataFrame:
+    """The students and programmes on every advisor's roster, without cycle, grades, attributes and
+    contacts: what counts and samples of the roster need. Grade rows don't repeat a programme here.
+    """
+    pairs = advisor_cohorts(t) if cohorts is None else cohorts
+    enrolled = t.read("enrolment", ["person_id", "path_no"])
+    return active_students(t, scope_frame=pairs).join(enrolled, ["person_id", "path_no"], "left_semi")
+
+
 def student_profiles(t: SourceTables, options: RosterOptions = RosterOptions()) -> DataFrame:
     """The roster row of every active student, independent of advisors: the programme
     de-duplication compares all persons sharing a student id."""

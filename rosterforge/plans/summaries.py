@@ -6,7 +6,7 @@ All of them are grouped aggregates that combine map-side before their shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterforge.functions.columns import is_unset
@@ -70,7 +70,8 @@ def advisor_change_history(t: SourceTables) -> DataFrame:
     in_term = Window.partitionBy("person_id", "term")
     return per_advisor.select(
         "person_id", "term", "advisor_id",
-        F.count("advisor_id").over(in_term).alias("advisors_in_term"), "first_seen")
+        F.count("advisor_id").over(in_term).alias("advisors_in_term"),
+        F.col("first_seen").cast("timestamp").alias("first_seen"))
 
 
 def _statuses_of_latest_term(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -120,16 +121,17 @@ def enrolment_by_term(t: SourceTables) -> DataFrame:
 def program_changes(t: SourceTables) -> DataFrame:
     """Study paths whose programme changed across curriculum versions."""
     versions = t.read("curriculum", ["person_id", "path_no", "seq_no", "program"])
-    keys = ["person_id", "path_no"]
-    program_asc = F.col("program").asc_nulls_last()
-    first = latest_per_key(versions, keys, [F.col("seq_no").asc_nulls_last(), program_asc]) \
-        .select(*keys, F.col("program").alias("first_program"))
-    last = latest_per_key(versions, keys, [F.col("seq_no").desc_nulls_first(), program_asc]) \
-        .select(*keys, F.col("program").alias("last_program"))
-    changed = versions.groupBy(*keys).agg(F.countDistinct("program").alias("programs")) \
-        .where(F.col("programs") >= 2)
-    return changed.join(first, keys).join(last, keys) \
-        .select(*keys, "programs", "first_program", "last_program")
+    seq, program = F.col("seq_no"), F.col("program")
+
+    def program_of_least(*order) -> Column:
+        return F.min(F.struct(*order, program.isNull().alias("unnamed"), program))["program"]
+
+    # A NULL version counts as the newest; equal versions give the smallest programme.
+    return versions.groupBy("person_id", "path_no").agg(
+        F.countDistinct("program").alias("programs"),
+        program_of_least(seq.isNull().alias("newest"), seq).alias("first_program"),
+        program_of_least(seq.isNotNull().alias("older"), (-seq).alias("age")).alias("last_program")) \
+        .where("programs >= 2")
 
 
 def admission_cohort_sizes(t: SourceTables) -> DataFrame:
@@ -193,8 +195,8 @@ def repeated_email_items(t: SourceTables) -> DataFrame:
 
 def year_level_distribution(t: SourceTables) -> DataFrame:
     """Active students per (programme, campus, year level) of the student profiles."""
-    return roster.student_profiles(t).groupBy("program", "campus", "year_level").agg(
-        F.countDistinct("person_id").alias("students"))
+    return roster.active_students(t).join(roster.current_cycle(t), ["person_id", "path_no"]) \
+        .groupBy("program", "campus", "year_level").agg(F.countDistinct("person_id").alias("students"))
 
 
 def advisor_caseload_by_term(t: SourceTables) -> DataFrame:

@@ -24,7 +24,10 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", PLANNED)
 def test_plans_stay_in_the_jvm_without_pair_explosions(spark, name):
-    plan = _plan(getattr(jobs, name)(spark, snapshot("sf0.001")))
+    folder = snapshot("sf0.001")
+    # The job returns the written table, so the plan that makes it is looked at.
+    plan = _plan(roster.all_advisor_rosters(jobs.tables(spark, folder)) if name == "all_advisor_rosters"
+                 else getattr(jobs, name)(spark, folder))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                    "BroadcastNestedLoopJoin"):
         assert banned not in plan, banned
