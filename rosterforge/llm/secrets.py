@@ -7,6 +7,7 @@ known identifiers as dictionary. Ordinary names cost few bytes then, random stri
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterable, Iterator
 
@@ -29,6 +30,8 @@ IDENTIFIERS = (b"password passwd secret token api_key apikey credential bearer p
                b"access_token refresh_token client_secret client_id authorization authentication "
                b"configuration environment example placeholder username expires_in session_id "
                b"0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ xxxxxxxxxxxxxxxx ")
+#: Alphabets of the digits, small letters, capitals and signs in a string; the first that fits counts.
+ALPHABETS = ("", "0123456789", "abcdef", "ABCDEF", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "+/_=-")
 #: Characters after a sensitive word that are searched, and those around that prime the dictionary.
 REACH, AROUND = 80, 2000
 
@@ -36,12 +39,17 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
 def novelty(candidate: str, before: str, after: str) -> float:
-    """Compressed bytes that ``candidate`` adds to its surroundings, per byte."""
+    """Compressed bytes that ``candidate`` adds to its surroundings, over those that random text of
+    the same length and alphabet adds."""
     known = zstandard.ZstdCompressionDict(
         IDENTIFIERS + after.encode() + b" " + before.encode(), zstandard.DICT_TYPE_RAWCONTENT)
     tool = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
-    data = candidate.encode()
-    return (len(tool.compress(data)) - len(tool.compress(b""))) / len(data)
+    alphabet = "".join(next(c for c in ALPHABETS if set(part) <= set(c)) for part in (
+        re.sub("[^0-9]", "", candidate), re.sub("[^a-z]", "", candidate),
+        re.sub("[^A-Z]", "", candidate), re.sub("[A-Za-z0-9]", "", candidate)))
+    chance = "".join(random.Random(len(candidate)).choices(alphabet, k=len(candidate)))
+    empty = len(tool.compress(b""))
+    return (len(tool.compress(candidate.encode())) - empty) / (len(tool.compress(chance.encode())) - empty)
 
 
 def find_spans(text: str, least_novelty: float) -> list[tuple[str, int, int]]:
@@ -54,13 +62,14 @@ def find_spans(text: str, least_novelty: float) -> list[tuple[str, int, int]]:
             spans += [(m.start(), kind, m.end()) for m in pattern.finditer(text)
                       if len(m[group]) >= length]
     if hinted:
-        taken = [(start, end) for start, _, end in spans]
+        # A pattern may hit only a part of a longer secret. An assignment begins after its name does.
+        taken = [(0 if kind == "assign" else start, start, end) for start, kind, end in spans]
         seen = set()
         for word in SENSITIVE.finditer(text):
             for m in STRING.finditer(text, word.end(), word.end() + REACH):
                 # A string cut off by the reach is measured whole.
                 start, end = m.start(), STRING.match(text, m.start()).end()
-                free = all(end <= a or b <= start for a, b in taken)
+                free = not any(least <= start and a < end <= b for least, a, b in taken)
                 mixed = re.search("[0-9]", text[start:end]) and re.search("[A-Za-z]", text[start:end])
                 if start not in seen and free and mixed and novelty(
                         text[start:end], text[max(start - AROUND, 0):start],
