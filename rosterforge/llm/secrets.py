@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -25,6 +26,9 @@ KINDS = {"assign": (ASSIGN, 2, 12), "access": (re.compile(r"AKIA[A-Z0-9]+"), 0,
 HINTS = ("passw", "secret", "token", "api", "credential", "bearer", "private")
 SENSITIVE = re.compile(r"password|passwd|secret|token|api_?key|credential|bearer|private", re.I | re.A)
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+#: What may stand between two parts of one secret, and the short last line of a key in lines.
+BETWEEN = re.compile(r"(?:[^A-Za-z0-9]|\\[nr]){0,16}")
+LAST_LINE = re.compile(r"(?:\s|\\[nr]){1,16}[A-Za-z0-9+/]{1,11}={0,2}(?=(?:\s|\\[nr])*-----END)")
 #: Names that often stand near secrets without being any.
 IDENTIFIERS = (b"password passwd secret token api_key apikey credential bearer private_key public_key "
                b"access_token refresh_token client_secret client_id authorization authentication "
@@ -32,7 +36,7 @@ IDENTIFIERS = (b"password passwd secret token api_key apikey credential bearer p
                b"0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ xxxxxxxxxxxxxxxx ")
 #: Alphabets of the digits, small letters, capitals and signs in a string; the first that fits counts.
 ALPHABETS = ("", "0123456789", "abcdef", "ABCDEF", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "+/_=-")
-#: Characters after a sensitive word that are searched, and those around that prime the dictionary.
+#: Characters on both sides of a sensitive word that are searched, and those around that prime the dictionary.
 REACH, AROUND = 80, 2000
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -64,18 +68,33 @@ def find_spans(text: str, least_novelty: float) -> list[tuple[str, int, int]]:
     if hinted:
         # A pattern may hit only a part of a longer secret. An assignment begins after its name does.
         taken = [(0 if kind == "assign" else start, start, end) for start, kind, end in spans]
-        seen = set()
-        for word in SENSITIVE.finditer(text):
-            for m in STRING.finditer(text, word.end(), word.end() + REACH):
-                # A string cut off by the reach is measured whole.
-                start, end = m.start(), STRING.match(text, m.start()).end()
-                free = not any(least <= start and a < end <= b for least, a, b in taken)
-                mixed = re.search("[0-9]", text[start:end]) and re.search("[A-Za-z]", text[start:end])
-                if start not in seen and free and mixed and novelty(
-                        text[start:end], text[max(start - AROUND, 0):start],
-                        text[end:end + AROUND]) >= least_novelty:
-                    spans.append((start, "novel", end))
-                seen.add(start)
+        words = [(m.start(), m.end()) for m in SENSITIVE.finditer(text)]
+        # Strings end where a sensitive word begins, so that a name doesn't hide the value joined to it.
+        edges = [0, *(edge for word in words for edge in word), len(text)]
+        strings = [m.span() for low, high in zip(edges[::2], edges[1::2])
+                   for m in STRING.finditer(text, low, high)]
+        starts, ends = [start for start, _ in strings], [end for _, end in strings]
+        waiting = sorted({i for low, high in words for i in range(
+            bisect_right(ends, low - REACH), bisect_left(starts, high + REACH))}, reverse=True)
+        seen = set(waiting)
+        while waiting:
+            i = waiting.pop()
+            start, end = strings[i]
+            known = any(least <= start and a < end <= b for least, a, b in taken)
+            mixed = re.search("[0-9]", text[start:end]) and re.search("[A-Za-z]", text[start:end])
+            if not known and not (mixed and novelty(
+                    text[start:end], text[max(start - AROUND, 0):start],
+                    text[end:end + AROUND]) >= least_novelty):
+                continue
+            if not known:
+                rest = LAST_LINE.match(text, end)
+                spans.append((start, "novel", rest.end() if rest else end))
+            # A secret may go on in the strings beside it, until ordinary text follows.
+            for k in (i - 1, i + 1):
+                if 0 <= k < len(strings) and k not in seen and BETWEEN.fullmatch(
+                        text, ends[min(i, k)], starts[max(i, k)]):
+                    seen.add(k)
+                    waiting.append(k)
     order = [*KINDS, "novel"]
     spans.sort(key=lambda s: (s[0], order.index(s[1])))
     return [(kind, start, end) for start, kind, end in spans]
