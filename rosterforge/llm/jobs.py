@@ -58,8 +58,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """License notices in documents, with coverage and place."""
-    return licenses.find_licenses(_table(spark, folder, "documents"), licenses.notices(spark))
+    """License notices and texts in documents, with coverage and place."""
+    return licenses.find_all_licenses(_table(spark, folder, "documents"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from rosterforge.llm.contamination import drop_leaks, find_leaks
-from rosterforge.llm.licenses import find_licenses, notices
+from rosterforge.llm.licenses import HEADERS, TEXTS, find_all_licenses, find_licenses, notices
 from rosterforge.llm.passages import align
 
 
@@ -56,3 +56,14 @@ def test_finds_license_notices(spark, documents, prose):
     found = find_licenses(documents(rows), notices(spark)).collect()
     assert sorted((r.doc_id, r.license, r.start, r.end) for r in found) == [
         (1, "MIT", 30, 35), (4, "Apache-2.0", 0, 7)]
+
+
+def test_finds_full_texts_and_tells_versions_apart(documents, prose):
+    names = [path.stem for path in sorted(TEXTS.glob("*.txt"))]
+    rows = [(i, prose(20) + "\n" + (TEXTS / f"{name}.txt").read_text("utf-8")) for i, name in enumerate(names)]
+    rows += [(100 + i, "This program is free software; " + text) for i, text in enumerate(HEADERS.values())]
+    rows += [(200, prose(300)), (201, "Released under the MIT License.")]
+    found = {(r.doc_id, r.license) for r in find_all_licenses(documents(rows)).collect()}
+    assert found >= {*enumerate(names), (201, "MIT")}
+    assert {f for f in found if f[0] >= 100} == {(201, "MIT"), *((100 + i, n) for i, n in enumerate(HEADERS))}
+    assert {n for i, n in found if i == names.index("BSD-2-Clause")} == {"BSD-2-Clause"}
