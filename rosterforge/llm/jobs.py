@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterforge.llm import (
-    contamination, grammar, licenses, near_duplicates, packing, quality, repeats, secrets, warc)
+    contamination, grammar, licenses, near_duplicates, packing, quality, repeats, resampling, secrets, warc,
+    whitening)
 from rosterforge.session import job_folder
 
 
@@ -74,6 +75,26 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return grammar.read_index(spark, target)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings whitened: a row for each vector and component, with the fit's figures."""
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    target = job_folder(spark, "whitened-embeddings")
+    whitening.whiten(vectors, model).write.parquet(target)
+    whitened = spark.read.parquet(target)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    error = whitening.identity_error(whitened, len(model.explained))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")) \
+        .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents drawn to look like the benchmark, with the weight of each."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that the quality rules reject. Repeated rows share their verdict."""
     judged = quality.score_documents(docs, _ratios(spark, folder, docs)).where("not kept")
