@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterforge import rules
 from rosterforge.plans import (
     advising,
+    assignment,
     clusters,
     delivery,
+    histories,
     identity,
     maintenance,
     quality,
@@ -421,6 +423,31 @@ def roster_inputs() -> list[str]:
             "audit_request", "audit_gpa", "enrolment", "attribute", "contact", "contact_type"]
 
 
+# --------------------------------------------------------------------------- histories and planning
+
+def study_path_timeline(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write every study path's states with validity intervals to the new folder ``output``; return
+    the table. ``histories.states_at`` looks a term up in it."""
+    out = output or job_folder(spark, "study_path_timeline")
+    histories.study_path_timeline(tables(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def roster_at_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycle and attribute categories as they stood at the student and term of every advisor link."""
+    return histories.roster_at_requests(tables(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Students of each admission cohort still enrolled or graduated, by term."""
+    return histories.cohort_retention(tables(spark, folder))
+
+
+def advisor_assignment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """A primary advisor for every active student without one, with even loads."""
+    return assignment.advisor_assignment_plan(tables(spark, folder))
+
+
 # --------------------------------------------------------------------------- models
 
 def person_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:

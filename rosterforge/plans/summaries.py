@@ -134,13 +134,17 @@ def program_changes(t: SourceTables) -> DataFrame:
         .where("programs >= 2")
 
 
+def path_cohorts(t: SourceTables) -> DataFrame:
+    """The admission term and programme of each path's first curriculum version."""
+    versions = t.read("curriculum", ["person_id", "path_no", "seq_no", "program", "admit_term"])
+    return latest_per_key(versions, ["person_id", "path_no"],
+                          [F.col("seq_no").asc_nulls_last(), F.col("program").asc_nulls_last(),
+                           F.col("admit_term").asc_nulls_last()]).drop("seq_no")
+
+
 def admission_cohort_sizes(t: SourceTables) -> DataFrame:
     """Students admitted per (admit_term, programme), from each path's first version."""
-    versions = t.read("curriculum", ["person_id", "path_no", "seq_no", "program", "admit_term"])
-    first = latest_per_key(versions, ["person_id", "path_no"],
-                           [F.col("seq_no").asc_nulls_last(), F.col("program").asc_nulls_last(),
-                            F.col("admit_term").asc_nulls_last()])
-    return first.groupBy("admit_term", "program").agg(
+    return path_cohorts(t).groupBy("admit_term", "program").agg(
         F.countDistinct("person_id").alias("students"))
 
 

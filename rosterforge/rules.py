@@ -11,6 +11,9 @@ from dataclasses import dataclass, field
 #: Status code of an active student and of an active study path.
 ACTIVE_STATUS = "AS"
 
+#: Status code of a student who holds a degree.
+GRADUATED_STATUS = "GR"
+
 #: The flag value meaning "yes" in primary, preferred and roll indicators.
 YES = "Y"
 

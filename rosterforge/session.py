@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes: adaptive execution re-plans joins and partition counts from
 #: runtime sizes, and skewed shuffle partitions are split at join time, even where the split
@@ -49,3 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, which cuts its lineage.
+
+    Spark then knows its true size. A checkpoint keeps the estimates of the plan behind it, which
+    multiply with every join of a loop.
+    """
+    folder = job_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
