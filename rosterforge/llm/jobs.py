@@ -43,8 +43,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def _ratios(spark: SparkSession, folder: str, docs: DataFrame) -> list[float]:
-    return quality.log_ratios(docs, _table(spark, folder, "labels").where("quality = 1"))
+def _ratios(spark: SparkSession, folder: str, docs: DataFrame) -> quality.Ratios:
+    return quality.fit_ratios(docs, _table(spark, folder, "labels").where("quality = 1"), "lang")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +97,7 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that the quality rules reject. Repeated rows share their verdict."""
-    judged = quality.score_documents(docs, _ratios(spark, folder, docs)).where("not kept")
-    return docs.join(judged.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return quality.keep_good(docs, _ratios(spark, folder, docs))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

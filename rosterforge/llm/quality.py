@@ -1,16 +1,18 @@
 """Quality rules for documents: fixed counts and a likelihood ratio of hashed word n-grams.
 
-Two multinomials over hashed word n-grams are counted: one on all documents, one on those trusted
-to be good. A document's score is the mean log ratio of its n-grams' shares in the two.
-Text that looks like the trusted documents scores near or above zero and odd text scores far
-below. Everything is built from DataFrame functions.
+Two multinomials are counted, one on all documents and one on those trusted to be good. Their events
+are the n-grams that many trusted documents hold; each word counts as the longest one that starts
+there, or as unknown. A document's score is the mean log ratio of its events' shares in the two.
+Text like the trusted documents scores near or above zero and odd text far below. Everything is
+built from DataFrame functions.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Separators of words, and the characters that count as symbols.
@@ -28,99 +30,133 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
-def _slot(ngram: Column, slots: int) -> Column:
-    return F.pmod(F.xxhash64(ngram), F.lit(slots)).cast("int")
+@dataclass(frozen=True)
+class Ratios:
+    """A fitted model. An n-gram's hash gives its slot, where ``marks`` holds the upper half of the
+    hash of the n-gram known there and ``ratios`` its log ratio. The last ratio is that of unknown
+    words."""
 
+    order: int
+    marks: list[int]
+    ratios: list[float]
 
-def _ngrams(order: int) -> Column:
-    """Runs of ``order`` items of the column ``words``; the words themselves for an order of 1."""
-    if order == 1:
-        return F.col("words")
-    runs = F.transform("words", lambda w, i: F.concat_ws(" ", w, *[
-        F.get("words", i + k) for k in range(1, order)]))
-    return F.slice(runs, F.lit(1), F.greatest(F.size("words") - (order - 1), F.lit(0)))
 
+def _literal(values: list, kind: str) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, slots: int = 1 << 14,
-               order: int = 1, prior: float = 4.0) -> list[float]:
-    """For each hash slot the log of its share in the trusted documents over its share in all.
 
-    ``trusted`` holds the ``doc_id`` of good documents. A slot's count there is compared with the
-    count to expect from all documents, both raised by ``prior`` so that rare n-grams say little.
-    The result has ``slots`` numbers, whatever the corpus size.
-    """
-    good = trusted.select("doc_id").distinct().withColumn("good", F.lit(1))
-    counts = docs.select("doc_id", _once(_words(F.col("text"))).alias("words")) \
-        .join(good, "doc_id", "left") \
-        .select("good", F.explode(_ngrams(order)).alias("run")) \
-        .groupBy(_slot(F.col("run"), slots).alias("slot")) \
-        .agg(F.count("*").alias("all"), F.count("good").alias("good")).collect()
-    every, seen = [0] * slots, [0] * slots
-    for row in counts:
-        every[row["slot"]], seen[row["slot"]] = row["all"], row["good"]
-    rate = sum(seen) / max(sum(every), 1)
-    return [math.log((good + prior) / (rate * total + prior)) for good, total in zip(seen, every)]
+def _hashes(length: int) -> Column:
+    """Hashes of the runs of ``length`` words that start at each of the column ``words``. Runs that
+    would reach past the end are shorter."""
+    return F.transform("words", lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, length)]))
+
 
+def _with_events(texts: DataFrame, order: int, marks: list[int]) -> DataFrame:
+    """``texts`` with ``events``: for each of the ``words`` the slot of the longest known n-gram that
+    starts there, or the number of slots."""
+    slots, known_marks = len(marks), _literal(marks, "int")
+    slot = lambda h: F.pmod(h, F.lit(slots)).cast("int")
+    known = lambda h: F.when(F.get(known_marks, slot(h)) == F.shiftright(h, 32).cast("int"), slot(h))
+    for length in range(1, order + 1):
+        texts = texts.withColumn(f"runs{length}", _once(_hashes(length)))
+    longest = lambda h, i: F.coalesce(
+        *[known(F.get(f"runs{length}", i)) for length in range(order, 1, -1)], known(h), F.lit(slots))
+    return texts.withColumn("events", _once(F.transform("runs1", longest))) \
+        .drop(*[f"runs{length}" for length in range(1, order + 1)])
 
-PLACE = (1 << 24) - 1
 
+def fit_ratios(docs: DataFrame, trusted: DataFrame, stratum: str | None = None, order: int = 2,
+               most_trusted: int = 5000, most_ngrams: int = 1 << 14, least_documents: int = 5,
+               prior: float = 4.0) -> Ratios:
+    """Count the n-grams of all ``docs`` and of those whose ``doc_id`` is in ``trusted``.
 
-def _sorted_triples() -> Column:
-    """Each hash of ``triples`` packed with its position (40 and 24 bits), sorted, so that equal
-    runs of words become neighbours."""
-    return F.sort_array(F.transform("triples", lambda x, i: F.shiftleft(x, 24).bitwiseOR(
-        i.cast("long"))))
+    At most ``most_trusted`` trusted documents are used, drawn by a hash of their ids, so their ids
+    fit on every executor. Known n-grams are the up to ``most_ngrams`` that most of these hold, and
+    ``least_documents`` at least. What they are doesn't depend on the corpus, so its growth makes
+    their counts surer and leaves the ratios as they are. Trusted documents may be of other kinds than
+    the corpus: with the column ``stratum``, such as a language, each kind weighs as much as it
+    does in the corpus. Counts are raised by ``prior`` so that rare n-grams say little.
+    """
+    ids = F.broadcast(trusted.select("doc_id").distinct()
+                      .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted))
+    texts = docs.select("doc_id", (F.col(stratum) if stratum else F.lit(0)).alias("stratum"),
+                        _once(_words(F.col("text"))).alias("words"))
+    held = F.array_distinct(F.concat(*[_hashes(length) for length in range(1, order + 1)]))
+    common = texts.join(ids, "doc_id", "left_semi").select(F.explode(held).alias("ngram")) \
+        .groupBy("ngram").count().where(F.col("count") >= least_documents) \
+        .orderBy(F.desc("count"), "ngram").limit(most_ngrams).collect()
+    slots = 8 * most_ngrams
+    marks = [0] * slots
+    for row in reversed(common):
+        marks[row["ngram"] % slots] = row["ngram"] >> 32
+
+    counts = _with_events(texts.join(ids.withColumn("good", F.lit(1)), "doc_id", "left"), order, marks) \
+        .select("stratum", "good", F.explode("events").alias("event")) \
+        .groupBy("stratum", "event").agg(F.count("*").alias("all"), F.count("good").alias("good"))
+    per_stratum = Window.partitionBy("stratum")
+    weight = F.sum("all").over(per_stratum) / F.sum("good").over(per_stratum)
+    weighed = counts.withColumn("weighed", F.when(F.col("good") > 0, F.col("good") * weight).otherwise(0.0)) \
+        .groupBy("event").agg(*[F.sum(c).alias(c) for c in ("all", "good", "weighed")]).collect()
+    rate = sum(r["good"] for r in weighed) / max(sum(r["all"] for r in weighed), 1)
+    ratios = [0.0] * (slots + 1)
+    for r in weighed:
+        ratios[r["event"]] = round(math.log((r["weighed"] * rate + prior) / (r["all"] * rate + prior)), 6)
+    return Ratios(order, marks, ratios)
 
 
 def _repeat_places() -> Column:
     """In order, where the runs of three words start that a text holds at least twice."""
-    place = lambda x: x.bitwiseAND(F.lit(PLACE)).cast("int")
-    same = lambda a, b: F.coalesce(
-        (F.shiftright(a, 24) == F.shiftright(b, 24))
-        & (F.get("triples", place(a)) == F.get("triples", place(b))), F.lit(False))
-    hits = F.filter("sorted", lambda x, i: same(x, F.get("sorted", i + 1)) | same(
-        x, F.get("sorted", i - 1)))
-    return F.sort_array(F.transform(hits, place))
-
-
-def score_documents(docs: DataFrame, ratios: list[float], order: int = 1,
-                    least_score: float = -0.25, least_words: int = 50,
-                    most_repeated: float = 0.5) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with its counts, ``base_failed``, ``score`` and ``kept``.
-
-    ``ratios`` come from ``log_ratios`` with the same ``order``. A document fails the base rules if
-    it has fewer than ``least_words`` words or if more than ``most_repeated`` of them lie in
-    repeated runs of three. Others are kept if their score is at least ``least_score``: their
-    n-grams are then hardly rarer in trusted text than in all text. A NULL text has no words, a
-    score of 0 and fails. Every row is judged on its own, so repeated rows get equal results.
+    same = lambda a, b: F.coalesce(a["run"] == b["run"], F.lit(False))
+    hits = F.filter("sorted", lambda x, i: same(x, F.get("sorted", i + 1)) | same(x, F.get("sorted", i - 1)))
+    return F.sort_array(F.transform(hits, lambda x: x["place"]))
+
+
+VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept")
+
+
+def judge(docs: DataFrame, model: Ratios, least_score: float = -0.08, least_words: int = 50,
+          most_repeated: float = 0.5) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, with its counts, ``base_failed``, ``score`` and
+    ``kept``.
+
+    A document (``text``) fails the base rules if it has fewer than ``least_words`` words or if more
+    than ``most_repeated`` of them lie in repeated runs of three. Others are kept if their score is
+    at least ``least_score``. A NULL text has no words and fails. Every row is judged on its own and
+    in place, so repeated rows get equal results.
     """
-    slots = len(ratios)
-    weights = F.split(F.lit(",".join(f"{x:.6g}" for x in ratios)), ",").cast("array<double>")
+    weights = _literal(model.ratios, "double")
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x, F.lit(" \t\n\x0b\x0c\r")) != "")
-    triples = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1),
-                                                           F.get("words", i + 2)))
-    grams = _ngrams(order)
-    total = F.aggregate(grams, F.lit(0.0), lambda a, x: a + F.get(weights, _slot(x, slots)))
-    counted = docs.select("doc_id", text.alias("text"), _once(_words(text)).alias("words")) \
-        .select("doc_id", F.size("words").cast("long").alias("n_words"),
+    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x, F.lit(" \t\n\x0b\x0c\r")) != "")
+    triples = F.slice(_hashes(3), F.lit(1), F.greatest(F.size("words") - 2, F.lit(0)))
+    total = F.aggregate("events", F.lit(0.0), lambda a, x: a + F.get(weights, x))
+    placed = F.sort_array(F.transform("triples", lambda x, i: F.struct(x.alias("run"), i.alias("place"))))
+    texts = docs.select(F.expr("struct(*)").alias("row"), text.alias("text"), _once(_words(text)).alias("words"))
+    counted = _with_events(texts, model.order, model.marks) \
+        .select("row", F.size("words").cast("long").alias("n_words"),
                 F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                 F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
-                lines.alias("lines"),
-                (total / F.greatest(F.size("words") - (order - 1), F.lit(1))).alias("score"),
-                _once(F.slice(triples, F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))))
-                .alias("triples")) \
+                lines.alias("lines"), (total / F.greatest(F.size("words"), F.lit(1))).alias("score"),
+                _once(triples).alias("triples")) \
         .withColumn("sorted", _once(F.when(
-            F.size(F.array_distinct("triples")) < F.size("triples"), _sorted_triples()))) \
+            F.size(F.array_distinct("triples")) < F.size("triples"), placed))) \
         .withColumn("repeats", _once(_repeat_places()))
     covered = F.aggregate("repeats", F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
                           lambda a, x: F.struct((a["n"] + F.least(F.lit(3), x - a["last"])).alias("n"),
                                                 x.alias("last")), lambda a: a["n"])
     judged = counted.select(
-        "doc_id", "n_words", "word_chars", "n_symbols",
+        "row", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"), "score")
-    failed = (F.col("n_words") < least_words) | (
-        F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+    failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return judged.select("*", failed.alias("base_failed"),
                          (~failed & (F.col("score") >= least_score)).alias("kept"))
+
+
+def score_documents(docs: DataFrame, model: Ratios, **rules) -> DataFrame:
+    """``doc_id`` of every row with its counts and verdict, as ``judge`` gives them."""
+    return judge(docs.select("doc_id", "text"), model, **rules).select("row.doc_id", *VERDICT)
+
+
+def keep_good(docs: DataFrame, model: Ratios, **rules) -> DataFrame:
+    """The rows of ``docs`` that are kept, as they are."""
+    return judge(docs, model, **rules).where("kept").select("row.*")
