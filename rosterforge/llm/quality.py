@@ -45,24 +45,33 @@ def _literal(values: list, kind: str) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
 
 
-def _hashes(length: int) -> Column:
-    """Hashes of the runs of ``length`` words that start at each of the column ``words``. Runs that
-    would reach past the end are shorter."""
-    return F.transform("words", lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, length)]))
+def _join_next(runs: str):
+    return lambda h, i: F.xxhash64(h, F.get(runs, i + 1))
+
+
+def _with_runs(texts: DataFrame, longest: int) -> DataFrame:
+    """``texts`` with ``runs1``, ``runs2`` and so on: hashes of the runs of so many ``words``, indexed
+    by first word. A longer run's hash is made of those of the two shorter ones in it."""
+    texts = texts.withColumn("runs1", _once(F.transform("words", lambda w: F.xxhash64(w))))
+    for length in range(2, longest + 1):
+        shorter = f"runs{length - 1}"
+        joined = F.transform(shorter, _join_next(shorter))
+        texts = texts.withColumn(f"runs{length}", _once(
+            F.slice(joined, F.lit(1), F.greatest(F.size(shorter) - 1, F.lit(0)))))
+    return texts
 
 
 def _with_events(texts: DataFrame, order: int, marks: list[int]) -> DataFrame:
-    """``texts`` with ``events``: for each of the ``words`` the slot of the longest known n-gram that
-    starts there, or the number of slots."""
+    """``texts``, which have their runs, with ``events``: for each word the slot of the longest known
+    n-gram that starts there, or the number of slots, a power of two."""
     slots, known_marks = len(marks), _literal(marks, "int")
-    slot = lambda h: F.pmod(h, F.lit(slots)).cast("int")
-    known = lambda h: F.when(F.get(known_marks, slot(h)) == F.shiftright(h, 32).cast("int"), slot(h))
-    for length in range(1, order + 1):
-        texts = texts.withColumn(f"runs{length}", _once(_hashes(length)))
-    longest = lambda h, i: F.coalesce(
-        *[known(F.get(f"runs{length}", i)) for length in range(order, 1, -1)], known(h), F.lit(slots))
-    return texts.withColumn("events", _once(F.transform("runs1", longest))) \
-        .drop(*[f"runs{length}" for length in range(1, order + 1)])
+    slot = lambda h: h.bitwiseAND(F.lit(slots - 1)).cast("int")
+    known_here = lambda h: F.get(known_marks, slot(h)) == F.shiftright(h, 32).cast("int")
+    known = lambda h: F.when(known_here(h), slot(h))
+    # The first word of a known n-gram is in at least as many documents, so it is known as well.
+    longest = lambda h, i: F.when(known_here(h), F.coalesce(
+        *[known(F.get(f"runs{length}", i)) for length in range(order, 1, -1)], slot(h))).otherwise(F.lit(slots))
+    return texts.withColumn("events", _once(F.transform("runs1", longest)))
 
 
 def fit_ratios(docs: DataFrame, trusted: DataFrame, stratum: str | None = None, order: int = 2,
@@ -79,10 +88,10 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, stratum: str | None = None,
     """
     ids = F.broadcast(trusted.select("doc_id").distinct()
                       .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted))
-    texts = docs.select("doc_id", (F.col(stratum) if stratum else F.lit(0)).alias("stratum"),
-                        _once(_words(F.col("text"))).alias("words"))
-    held = F.array_distinct(F.concat(*[_hashes(length) for length in range(1, order + 1)]))
-    common = texts.join(ids, "doc_id", "left_semi").select(F.explode(held).alias("ngram")) \
+    with_runs = lambda df: _with_runs(df.withColumn("words", _once(_words(F.col("text")))), order)
+    texts = docs.select("doc_id", (F.col(stratum) if stratum else F.lit(0)).alias("stratum"), "text")
+    held = F.array_distinct(F.concat(*[f"runs{length}" for length in range(1, order + 1)]))
+    common = with_runs(texts.join(ids, "doc_id", "left_semi")).select(F.explode(held).alias("ngram")) \
         .groupBy("ngram").count().where(F.col("count") >= least_documents) \
         .orderBy(F.desc("count"), "ngram").limit(most_ngrams).collect()
     slots = 8 * most_ngrams
@@ -90,7 +99,7 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, stratum: str | None = None,
     for row in reversed(common):
         marks[row["ngram"] % slots] = row["ngram"] >> 32
 
-    counts = _with_events(texts.join(ids.withColumn("good", F.lit(1)), "doc_id", "left"), order, marks) \
+    counts = _with_events(with_runs(texts.join(ids.withColumn("good", F.lit(1)), "doc_id", "left")), order, marks) \
         .select("stratum", "good", F.explode("events").alias("event")) \
         .groupBy("stratum", "event").agg(F.count("*").alias("all"), F.count("good").alias("good"))
     per_stratum = Window.partitionBy("stratum")
@@ -104,11 +113,24 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, stratum: str | None = None,
     return Ratios(order, marks, ratios)
 
 
-def _repeat_places() -> Column:
-    """In order, where the runs of three words start that a text holds at least twice."""
-    same = lambda a, b: F.coalesce(a["run"] == b["run"], F.lit(False))
-    hits = F.filter("sorted", lambda x, i: same(x, F.get("sorted", i + 1)) | same(x, F.get("sorted", i - 1)))
-    return F.sort_array(F.transform(hits, lambda x: x["place"]))
+def _with_repeats(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``repeats``: in order, where the runs of three words start that a text holds at
+    least twice; NULL if there are none.
+
+    Hashes are sorted with their places in the lower bits, as many as the text needs. Of runs that
+    become neighbours the whole hashes are compared.
+    """
+    bits = F.length(F.bin(F.size("runs3")))
+    packed = lambda h, i: F.call_function("shiftleft", h, F.col("bits")).bitwiseOR(i.cast("long"))
+    place = lambda x: x.bitwiseAND(F.col("mask")).cast("int")
+    same = lambda a, b: F.coalesce((a.bitwiseXOR(b).between(F.lit(0), F.col("mask")))
+                                   & (F.get("runs3", place(a)) == F.get("runs3", place(b))), F.lit(False))
+    return texts.withColumn("bits", bits) \
+        .withColumn("mask", F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1) \
+        .withColumn("sorted", _once(F.when(F.size(F.array_distinct("runs3")) < F.size("runs3"),
+                                           F.sort_array(F.transform("runs3", packed))))) \
+        .withColumn("repeats", _once(F.sort_array(F.transform(F.filter(
+            "sorted", lambda x, i: same(x, F.get("sorted", i + 1)) | same(x, F.get("sorted", i - 1))), place))))
 
 
 VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept")
@@ -127,23 +149,17 @@ def judge(docs: DataFrame, model: Ratios, least_score: float = -0.08, least_word
     weights = _literal(model.ratios, "double")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x, F.lit(" \t\n\x0b\x0c\r")) != "")
-    triples = F.slice(_hashes(3), F.lit(1), F.greatest(F.size("words") - 2, F.lit(0)))
     total = F.aggregate("events", F.lit(0.0), lambda a, x: a + F.get(weights, x))
-    placed = F.sort_array(F.transform("triples", lambda x, i: F.struct(x.alias("run"), i.alias("place"))))
     texts = docs.select(F.expr("struct(*)").alias("row"), text.alias("text"), _once(_words(text)).alias("words"))
-    counted = _with_events(texts, model.order, model.marks) \
+    counted = _with_events(_with_runs(texts, max(model.order, 3)), model.order, model.marks) \
         .select("row", F.size("words").cast("long").alias("n_words"),
                 F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                 F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
-                lines.alias("lines"), (total / F.greatest(F.size("words"), F.lit(1))).alias("score"),
-                _once(triples).alias("triples")) \
-        .withColumn("sorted", _once(F.when(
-            F.size(F.array_distinct("triples")) < F.size("triples"), placed))) \
-        .withColumn("repeats", _once(_repeat_places()))
+                lines.alias("lines"), (total / F.greatest(F.size("words"), F.lit(1))).alias("score"), "runs3")
     covered = F.aggregate("repeats", F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
                           lambda a, x: F.struct((a["n"] + F.least(F.lit(3), x - a["last"])).alias("n"),
                                                 x.alias("last")), lambda a: a["n"])
-    judged = counted.select(
+    judged = _with_repeats(counted).select(
         "row", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"), "score")
