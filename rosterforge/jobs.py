@@ -9,8 +9,10 @@ snapshot as it is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterforge import rules
+from rosterforge.operators.relational import sort_rows
 from rosterforge.plans import (
     advising,
     assignment,
@@ -95,10 +97,18 @@ def latest_phone_versions(spark: SparkSession, folder: str) -> DataFrame:
                          "main_ind")
 
 
-def advisor_roster(spark: SparkSession, folder: str,
-                   advisor_id: int = DEFAULT_ADVISOR_ID) -> DataFrame:
-    """One advisor's roster, sorted by name."""
-    return roster.advisor_roster(tables(spark, folder), advisor_id)
+def advisor_roster(spark: SparkSession, folder: str, advisor_id: int = DEFAULT_ADVISOR_ID,
+                   output: str | None = None) -> DataFrame:
+    """One advisor's roster, sorted by name, as written to the new folder ``output``.
+
+    ``output``/records gets one JSON record per row, NULL fields kept, and ``output``/summary the
+    column list and the total, 0 for an empty roster.
+    """
+    out = output or job_folder(spark, "advisor_roster")
+    rows = roster.advisor_roster(tables(spark, folder), advisor_id)
+    json_records(rows, f"{out}/records").write.json(f"{out}/summary")
+    return sort_rows(spark.read.schema(rows.schema).json(f"{out}/records"),
+                     [F.col(c).asc_nulls_last() for c in roster.ROSTER_ORDER])
 
 
 def all_advisor_rosters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -472,4 +482,4 @@ def advisor_roster_export(spark: SparkSession, folder: str, advisor_id: int = DE
     """Write one advisor's roster as JSON records (NULL fields kept) under ``output``; return
     one row with the column list and the total written (0 for an empty roster)."""
     out = output or job_folder(spark, "advisor_roster_export")
-    return json_records(advisor_roster(spark, folder, advisor_id), out)
+    return json_records(roster.advisor_roster(tables(spark, folder), advisor_id), out)

@@ -35,7 +35,7 @@ def print_delimited(df: DataFrame, sep: str = " | ", null_text: str = "None",
 
 
 def json_records(df: DataFrame, path: str) -> DataFrame:
-    """Write one JSON record per row to ``path``, keeping NULL fields, and return a one-row
+    """Write one JSON record per row to the new folder ``path``, keeping NULL fields, and return a one-row
     summary with the column list and the total written.
 
     The total is observed while writing, so the rows are not read a second time.
@@ -44,15 +44,15 @@ def json_records(df: DataFrame, path: str) -> DataFrame:
 
     observed = Observation("records")
     counted = df.observe(observed, F.count(F.lit(1)).alias("total"))
-    counted.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    counted.write.option("ignoreNullFields", "false").json(path)
     total = observed.get["total"]
     return df.sparkSession.createDataFrame(
         [(list(df.columns), int(total))], "columns array<string>, total bigint")
 
 
 def delimited_file(df: DataFrame, path: str, sep: str = "|", null_text: str = "None") -> None:
-    """Write ``df`` as delimited text with a header, NULL written as ``null_text``."""
-    df.write.mode("overwrite").option("header", "true").option("sep", sep) \
+    """Write ``df`` to the new folder ``path`` as delimited text with a header, NULL written as ``null_text``."""
+    df.write.option("header", "true").option("sep", sep) \
         .option("nullValue", null_text).csv(path)
 
 

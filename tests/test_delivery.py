@@ -37,3 +37,13 @@ def test_an_advisor_without_students_gets_a_total_of_zero(spark, scratch_dir):
     rows = roster_json_delivery(t.replace(advisor_assignment=links.unionByName(alone)), scratch_dir + "/out")
     assert [(r.position, r.record, r.columns, r.total) for r in rows.where("advisor_id = -1").collect()] == [
         (0, None, list(ROSTER_COLUMNS), 0)]
+
+
+@pytest.mark.parametrize("advisor, empty", [(jobs.DEFAULT_ADVISOR_ID, False), (-5, True)])
+def test_one_roster_is_written_with_its_columns_and_total(spark, scratch_dir, advisor, empty):
+    rows = jobs.advisor_roster(spark, snapshot("sf0.001"), advisor, scratch_dir + "/out").collect()
+    records = [json.loads(r.value) for r in spark.read.text(scratch_dir + "/out/records").collect()]
+    summary = spark.read.json(scratch_dir + "/out/summary").first()
+    assert summary["columns"] == list(ROSTER_COLUMNS) and summary["total"] == len(rows) == len(records)
+    assert (not rows) == empty and all(list(r) == list(ROSTER_COLUMNS) for r in records)
+    assert sorted(map(str, records)) == sorted(str(r.asDict()) for r in rows)

@@ -25,8 +25,10 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", PLANNED)
 def test_plans_stay_in_the_jvm_without_pair_explosions(spark, name):
     folder = snapshot("sf0.001")
-    # The job returns the written table, so the plan that makes it is looked at.
-    plan = _plan(roster.all_advisor_rosters(jobs.tables(spark, folder)) if name == "all_advisor_rosters"
+    # Two jobs return what they have written, so the plan that makes it is looked at.
+    written = {"all_advisor_rosters": roster.all_advisor_rosters,
+               "advisor_roster": lambda t: roster.advisor_roster(t, jobs.DEFAULT_ADVISOR_ID)}
+    plan = _plan(written[name](jobs.tables(spark, folder)) if name in written
                  else getattr(jobs, name)(spark, folder))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                    "BroadcastNestedLoopJoin"):
@@ -48,7 +50,7 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 
 def test_cohort_restriction_sits_below_each_window(spark):
-    plan = _plan(jobs.advisor_roster(spark, snapshot("sf0.001")))
+    plan = _plan(roster.advisor_roster(jobs.tables(spark, snapshot("sf0.001")), jobs.DEFAULT_ADVISOR_ID))
     assert plan.count("LeftSemi") >= 6
 
 
