@@ -79,21 +79,21 @@ def encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
 
 
 @lru_cache(maxsize=4)
-def _loaded(path: str) -> tuple[Tokenizer, _AfterSpace]:
+def _loaded(path: str, special: bool) -> tuple[Tokenizer, _AfterSpace]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special
     return tokenizer, _AfterSpace(tokenizer)
 
 
-def encode(path: str, text: str | None) -> np.ndarray:
-    """The ids of a whole text under the tokenizer file ``path``; none for NULL. Names of special
-    tokens in a text are ordinary text.
+def encode(path: str, text: str | None, special: bool = True) -> np.ndarray:
+    """The ids of a whole text under the tokenizer file ``path``; none for NULL. The name of a special
+    token in a text gives that token, or is ordinary text if ``special`` is False.
 
     Both supported splits, byte-level and lower-case words, end a token before a space that follows
     a word. The parts between such spaces are therefore encoded one by one.
     """
-    tokenizer, known = _loaded(path)
+    tokenizer, known = _loaded(path, special)
     if not text:
         return np.zeros(0, np.uint32)
     if any(x in text for x in UNUSUAL) or ODD_SPACE.search(text):

@@ -50,9 +50,10 @@ def test_memoised_ids_equal_those_of_whole_texts(prose):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         path = os.path.join(os.environ["TOKENIZER_DIR"], name)
         plain = Tokenizer.from_file(path)
-        plain.encode_special_tokens = True
-        for text in texts:
-            assert encode(path, text).tolist() == plain.encode(text, add_special_tokens=False).ids, text
+        for special in (True, False):
+            plain.encode_special_tokens = not special
+            for text in texts:
+                assert encode(path, text, special).tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
 def test_sequences_are_gapless_and_hold_the_documents(documents, prose):

@@ -57,7 +57,6 @@ def test_documents_of_flat_files(spark, scratch_dir, block):
 def test_words_get_the_ids_of_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     parts = ["a", "B", "the", "Word", "é", "ß", "é", "中", "'", "'s", "'LL", " ", "  ", "\n", "\t", "\r\n", "\xa0",
              ".", ",", "1", "23", "²", "_", "<|", "÷", "İ", "Σ", "[", "\x00"]
     chosen = random.Random(3)
