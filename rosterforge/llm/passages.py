@@ -20,7 +20,8 @@ from rosterforge.llm.words import Words, ngrams, small_batches, words_of
 
 #: Text bytes of references that are shipped together.
 BLOCK_BYTES = 8 << 20
-#: Longer references are compared in pieces of this many words.
+#: Longer references are compared in equal pieces of up to this many words. A short rest would match
+#: any text that shares a phrase with it.
 PIECE_WORDS = 400
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -41,10 +42,11 @@ def reference_blocks(references: DataFrame, id_column: str) -> Iterator[Referenc
     block, size = References([], [], []), 0
     for row in references.select(id_column, "text").where("text is not null").toLocalIterator():
         hashes = words_of(pa.array([row["text"]], pa.string())).hash
-        for at in range(0, len(hashes), PIECE_WORDS):
+        cuts = np.linspace(0, len(hashes), -(-len(hashes) // PIECE_WORDS) + 1).astype(int).tolist()
+        for at, end in zip(cuts, cuts[1:]):
             block.ids.append(row[id_column])
             block.first.append(at)
-            block.words.append(hashes[at:at + PIECE_WORDS])
+            block.words.append(hashes[at:end])
         size += len(row["text"])
         if size >= BLOCK_BYTES:
             yield block

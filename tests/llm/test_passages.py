@@ -50,6 +50,32 @@ def test_finds_exact_and_edited_leaks_only(spark, documents, prose):
     assert find_leaks(documents([]), benchmark).count() == 0
 
 
+def test_long_items_have_no_short_rest(spark, documents, prose):
+    item = prose(400) + " at the end of the"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(1, prose(60) + " at the end of the " + prose(60)), (2, prose(9) + " " + item)]
+    assert {(r.doc_id, r.coverage) for r in find_leaks(documents(rows), benchmark).collect()} == {(2, 1.0)}
+
+
+def test_finds_what_aligning_every_text_with_every_item_finds(spark, documents, prose):
+    """Items open alike, and documents hold edited copies, openings alone or neither."""
+    rng = random.Random(3)
+    opening = prose(12)
+    items = [f"{opening} {prose(rng.randint(16, 30))}" for _ in range(40)]
+    rows = [(i, f"{prose(40)} {opening} {prose(40)}") for i in range(30)]
+    for i, item in enumerate(items, 100):
+        words = [w if rng.random() > 0.12 else "edited" for w in item.split()]
+        rows.append((i, f"{prose(30)} {' '.join(words)} {prose(30)}"))
+    numbers: dict[str, int] = {}
+    number = lambda text: np.array([numbers.setdefault(w, len(numbers)) for w in text.split()])
+    expected = {(i, k) for i, text in rows for k, item in enumerate(items)
+                if 2 * align(number(item), number(text))[1] >= len(item.split())}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(rows), benchmark).collect()}
+    assert {(i, i - 100) for i in range(100, 140)} <= expected
+    assert found == expected
+
+
 def test_finds_license_notices(spark, documents, prose):
     rows = [(1, prose(30) + "\nReleased under the MIT License."), (2, prose(80)), (3, None),
             (4, "licensed under the apache license, version 2.0. " + prose(5))]
