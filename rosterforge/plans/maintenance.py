@@ -101,7 +101,7 @@ def refresh_roster(t: SourceTables, table_path: str, since: dt.datetime, state_p
     touched persons and of every person sharing a student id with them, so the programme
     de-duplication sees all competitors. Every branch of the roster reads only their rows. The
     high-water timestamp is taken before anything else is read, so rows that arrive meanwhile
-    count as new next time. It is recorded in ``state_path`` after the table is updated, so a
+    count as new next time. It is added to ``state_path`` after the table is updated, so a
     rerun after a stop touches the same persons and writes the same rows.
     """
     spark = t.spark
@@ -116,15 +116,14 @@ def refresh_roster(t: SourceTables, table_path: str, since: dt.datetime, state_p
     rosters = roster.all_advisor_rosters(t, options, cohorts=pairs, persons=rivals)
     rows = rosters.join(touched, "person_id", "left_semi").select(*rosters.columns)
     table.replace_keys(rows, touched)
-    mark.write.mode("overwrite").json(state_path)
+    mark.write.mode("append").json(state_path)
     touched.unpersist()
     return table
 
 
 def recorded_high_water(spark: SparkSession, state_path: str) -> dt.datetime | None:
     """The high-water timestamp recorded by the last refresh, if any."""
-    rows = spark.read.schema("high_water timestamp_ntz").json(state_path).collect()
-    return rows[0][0] if rows else None
+    return spark.read.schema("high_water timestamp_ntz").json(state_path).agg(F.max("high_water")).first()[0]
 
 
 # --------------------------------------------------------------------------- lake ingest
@@ -134,15 +133,15 @@ def ingest_snapshot(spark: SparkSession, read_table: Callable[[str, StructType],
     """Copy each source table to ``<lake>/<name>`` with its declared schema, '' as NULL.
 
     ``read_table`` reads one table from the source in parallel (a partitioned JDBC read or a
-    Parquet scan). Each table is written with overwrite, so a rerun after a stop replaces
-    partial output. Returns (table_name, rows), the rows being counted while writing.
+    Parquet scan). ``lake`` must be a new folder, also for a rerun after a stop, so nothing
+    stored is replaced. Returns (table_name, rows), the rows being counted while writing.
     """
     counts = []
     for name in names:
         source = SourceTables(spark, read_table)
         observed = Observation(f"ingest_{name}")
         copy = source.read(name).observe(observed, F.count(F.lit(1)).alias("rows"))
-        copy.write.mode("overwrite").parquet(f"{lake.rstrip('/')}/{name}")
+        copy.write.parquet(f"{lake.rstrip('/')}/{name}")
         counts.append((name, int(observed.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 

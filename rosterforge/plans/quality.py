@@ -84,12 +84,12 @@ def quarantine_bad_rows(t: SourceTables, clean_folder: str, quarantine_folder: s
     """Write good rows to ``<clean_folder>/<table>`` and bad rows with their reason to
     ``<quarantine_folder>/<table>``; return bad-row counts per (table_name, reason).
 
-    Both outputs are written with overwrite, so a rerun after a stop replaces partial output.
+    Both folders must be new, also for a rerun after a stop: nothing stored is replaced.
     """
     for name in names:
         good, bad = split_bad_rows(t, name)
-        good.write.mode("overwrite").parquet(f"{clean_folder}/{name}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_folder}/{name}")
+        good.write.parquet(f"{clean_folder}/{name}")
+        bad.write.parquet(f"{quarantine_folder}/{name}")
     spark = t.spark
     counts = [spark.read.parquet(f"{quarantine_folder}/{name}").groupBy("reason")
               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"),

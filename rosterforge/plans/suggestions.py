@@ -24,24 +24,24 @@ EDITS = 2
 LONG = 30
 
 
-def _or_none(condition: Column, values: Column, kind: str) -> Column:
-    return F.when(condition, values).otherwise(F.array().cast(f"array<{kind}>"))
-
-
-def _without_one(text: Column) -> Column:
-    """What is left of ``text`` after deleting any one character."""
-    size = F.length(text)
-    return _or_none(size > 0, F.transform(
-        F.sequence(F.lit(1), size),
-        lambda i: F.concat(text.substr(F.lit(1), i - 1), text.substr(i + 1, size))), "string")
-
-
-def _remains(text: Column, edits: Column) -> Column:
-    """Hashes of what is left of ``text`` after deleting up to ``edits`` (0 to 2) characters."""
-    once = _without_one(text)
-    every = F.concat(F.array(text), _or_none(edits > 0, once, "string"),
-                     _or_none(edits > 1, F.flatten(F.transform(once, _without_one)), "string"))
-    return F.transform(F.array_distinct(every), lambda left: F.xxhash64(left))
+def _without(text: str, place: str) -> Column:
+    """``text`` without the character at ``place``."""
+    return F.concat(F.col(text).substr(F.lit(1), F.col(place) - 1),
+                    F.col(text).substr(F.col(place) + 1, F.length(text)))
+
+
+def _remains(stems: DataFrame) -> DataFrame:
+    """``stems`` (``stem``, ``edits`` and more) with a ``key`` for each text that is left after deleting
+    up to ``edits`` (0 to 2) characters. The second one deleted always follows the first."""
+    none = F.array(F.lit(0))
+    once = stems.withColumn("i", F.explode(
+        F.when(F.col("edits") > 0, F.sequence(F.lit(0), F.length("stem"))).otherwise(none))) \
+        .withColumn("once", F.when(F.col("i") == 0, F.col("stem")).otherwise(_without("stem", "i")))
+    more = (F.col("edits") > 1) & (F.col("i") > 0) & (F.col("i") <= F.length("once"))
+    return once.withColumn("j", F.explode(
+        F.when(more, F.concat(none, F.sequence("i", F.length("once")))).otherwise(none))) \
+        .withColumn("key", F.xxhash64(F.when(F.col("j") == 0, F.col("once")).otherwise(_without("once", "j")))) \
+        .drop("stem", "edits", "i", "once", "j")
 
 
 def _segment(text: Column, size: Column, number: int, shift: int = 0) -> Column:
@@ -50,21 +50,21 @@ def _segment(text: Column, size: Column, number: int, shift: int = 0) -> Column:
     return F.xxhash64(size, F.lit(number), text.substr(width * number + shift + 1, width))
 
 
-def _filed_under(stem: Column, edits: Column) -> Column:
-    """The keys of a stored stem, of which up to ``edits`` may still differ."""
-    size = F.length(stem)
-    return F.when(size < LONG, _remains(stem, edits)) \
-        .otherwise(F.array(*[_segment(stem, size, number) for number in range(EDITS + 1)]))
+def _filed(stems: DataFrame) -> DataFrame:
+    """Stored ``stems`` with each ``key`` that they are filed under."""
+    stem, size = F.col("stem"), F.length("stem")
+    segments = F.array(*[_segment(stem, size, number) for number in range(EDITS + 1)])
+    return _remains(stems.where(size < LONG)).unionByName(
+        stems.where(size >= LONG).withColumn("key", F.explode(segments)).drop("stem", "edits"))
 
 
-def _looked_up(stem: Column) -> Column:
-    """The keys under which stems within two edits of ``stem`` are filed."""
-    size, near = F.length(stem), range(-EDITS, EDITS + 1)
+def _looked_up(stems: DataFrame) -> DataFrame:
+    """``stems`` with each ``key`` under which stems within two edits are filed."""
+    stem, size, near = F.col("stem"), F.length("stem"), range(-EDITS, EDITS + 1)
     segments = F.array(*[_segment(stem, size + longer, number, shift)
                          for longer in near for number in range(EDITS + 1) for shift in near])
-    return F.array_distinct(F.concat(
-        _or_none(size < LONG + EDITS, _remains(stem, F.lit(EDITS)), "bigint"),
-        _or_none(size >= LONG - EDITS, segments, "bigint")))
+    return _remains(stems.where(size < LONG + EDITS).withColumn("edits", F.lit(EDITS))).unionByName(
+        stems.where(size >= LONG - EDITS).withColumn("key", F.explode(segments)).drop("stem"))
 
 
 def _stems(address: Column, suffix: str) -> Column:
@@ -91,10 +91,9 @@ def address_suggestions(t: SourceTables, requests: DataFrame | None = None,
     missing = screen_identities(t, requests, suffix).where("status = 'not_found'") \
         .select(strip_text("address").alias("address")).distinct()
     stem = F.col("address").substr(F.lit(1), F.length("address") - len(suffix))
-    lookups = missing.select("address", F.explode(_looked_up(stem)).alias("key"))
-    filed = identity_directory(t).select(F.col("address").alias("suggestion"), "person_id") \
-        .select("*", F.explode(_stems(F.col("suggestion"), suffix)).alias("cut")) \
-        .select("suggestion", "person_id", F.explode(_filed_under(F.col("cut.stem"), F.col("cut.edits"))).alias("key"))
+    lookups = _looked_up(missing.withColumn("stem", stem))
+    filed = _filed(identity_directory(t).select(F.col("address").alias("suggestion"), "person_id")
+                   .select("*", F.inline(_stems(F.col("suggestion"), suffix))))
     return lookups.join(filed, "key") \
         .select("address", "suggestion", F.levenshtein("address", "suggestion").alias("edits"), "person_id") \
         .where(F.col("edits").between(1, EDITS)).distinct()
