@@ -8,9 +8,9 @@ of their runs gives their similarity: aligned runs over all different runs of th
 Exact copies are first reduced to one text each. In a small group of texts with the same sketch all
 pairs are compared. In a large one each text is compared with three members, which links most groups
 of true copies. Where a large group still holds several classes, as texts built on one template do,
-its texts are sketched again without the runs that most of the group shares. Closer pairs within a
-template meet there, and the new groups are treated like the first ones. Classes are connected
-components, so no group is held in one task.
+all pairs of different classes are compared, block by block: a matrix product counts the runs that two
+texts share, and those that share enough are aligned. So every pair with a common sketch is judged or
+in one class already. Classes are connected components, so no group is held in one task.
 """
 
 from __future__ import annotations
@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 
 from rosterforge.llm.words import Words, mix, ngrams, small_batches, words_of
 from rosterforge.operators.components import connected_components
-from rosterforge.operators.latest import latest_per_key
 from rosterforge.session import job_folder, stored
 
 SHINGLE = 5
 #: Groups of up to this many texts are compared pair by pair.
 SMALL = 64
-#: Members of a larger group, at most, that tell which runs the group shares.
-ASKED = 16
+#: Texts of a larger group that are compared at once with as many others, about.
+BLOCK = 512
+#: Runs that are looked up at once in the texts of two blocks.
+WIDTH = 4096
 SIGNATURE = "doc_id long, digest binary, sketches array<long>, words binary"
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 
@@ -90,9 +91,13 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     Only runs in a band are aligned: two that lie further apart than the texts may differ cannot
     both belong to an alignment that reaches ``least``.
     """
-    runs = [_runs(a), _runs(b)]
-    _, left, right = np.intersect1d(*runs, assume_unique=True, return_indices=True)
-    size = len(runs[0]) + len(runs[1])
+    return _aligned_share(_runs(a), _runs(b), least)
+
+
+def _aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
+    """``similarity`` of two texts, given their labelled runs."""
+    _, left, right = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    size = len(a) + len(b)
     near = np.abs(left - right) <= size * (1 - least) / (1 + least) + 1
     right = right[near][np.argsort(left[near])]
     aligned = len(right)
@@ -120,28 +125,50 @@ def _verified(least: float):
     return run
 
 
-def _shared_runs(members: pa.Table) -> pa.Table:
-    """The runs that at least half of a few members of a group hold, packed into one row."""
-    runs, times = np.unique(np.concatenate([_runs(np.frombuffer(w.as_buffer(), np.uint16))
-                                            for w in members.column("words")]), return_counts=True)
-    shared = runs[2 * times >= members.num_rows]
-    return pa.table({"part": members.column("part")[:1].combine_chunks(),
-                     "shared": pa.array([shared.tobytes()], pa.binary())})
-
-
-def _other_runs(sketches: int):
-    """For each text some of the runs that its group doesn't share: the least by each of several hashes."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = []
-            for words, shared in zip(batch.column("words"), batch.column("shared")):
-                runs = _runs(np.frombuffer(words.as_buffer(), np.uint16))
-                runs = runs[~np.isin(runs, np.frombuffer(shared.as_buffer(), np.uint64))]
-                least = [runs[np.argmin(runs * f)] for f in _FACTORS[:sketches]] if len(runs) else []
-                chosen.append(np.unique(np.array(least, np.uint64)).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.select(["doc_id", "component", "part"]).columns, pa.array(chosen, pa.list_(pa.int64()))],
-                ["doc_id", "component", "part", "runs"])
+def _shared(runs: list[np.ndarray], left: int, right: int) -> np.ndarray:
+    """How many runs each of the first ``left`` texts shares with each of the last ``right`` ones."""
+    _, column, times = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    text = np.repeat(np.arange(len(runs)), [len(own) for own in runs])
+    common = times[column] > 1
+    text, column = text[common], (np.cumsum(times > 1) - 1)[column[common]]
+    order = np.argsort(column)
+    text, column = text[order], column[order]
+    shared = np.zeros((left, right), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, WIDTH):
+        a, b = np.searchsorted(column, [at, at + WIDTH])
+        holds = np.zeros((len(runs), WIDTH), np.float32)
+        holds[text[a:b], column[a:b] - at] = 1
+        shared += holds[:left] @ holds[-right:].T
+    return shared
+
+
+def _links(least: float):
+    """Links between the classes of two blocks of texts, or within one block."""
+    def run(blocks: pa.Table) -> pa.Table:
+        texts = [t.values for t in blocks.column("texts")]
+        classes = [t.field("component").to_numpy() for t in texts]
+        runs = [_runs(np.frombuffer(w.as_buffer(), np.uint16)) for t in texts for w in t.field("words")]
+        left, right = classes[0], classes[-1]
+        sizes = np.array([len(own) for own in runs])
+        first = len(runs) - len(right)
+        # No more runs can be aligned than are shared.
+        enough = (sizes[:len(left), None] + sizes[first:]) * (least / (1 + least)) - 0.01
+        close = (_shared(runs, len(left), len(right)) >= enough) & (left[:, None] != right)
+        joined = {c: c for c in np.concatenate(classes).tolist()}
+
+        def top(c: int) -> int:
+            while joined[c] != c:
+                joined[c] = c = joined[joined[c]]
+            return c
+
+        found = []
+        for i, j in np.argwhere(close).tolist():
+            u, v = int(left[i]), int(right[j])
+            if top(u) != top(v) and _aligned_share(runs[i], runs[first + j], least):
+                joined[top(u)] = top(v)
+                found.append((u, v))
+        return pa.table({"u": pa.array([u for u, _ in found], pa.int64()),
+                         "v": pa.array([v for _, v in found], pa.int64())})
     return run
 
 
@@ -164,60 +191,57 @@ def _candidates(groups: DataFrame) -> DataFrame:
                 F.col("u.component").alias("u_class"), F.col("v.component").alias("v_class")).distinct()
 
 
-def _mixed(groups: DataFrame, *key: str) -> DataFrame:
-    """Keys and ``members`` of the groups that hold several classes."""
-    return groups.groupBy(*key).agg(F.count("*").alias("members"), F.min("component").alias("low"),
-                                    F.max("component").alias("high")) \
-        .where("low < high").select(*key, "members")
-
-
-def _joined(classes: DataFrame | None, links: DataFrame) -> DataFrame:
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` (``node``, ``component``) after joining those that ``links`` connect."""
     found = stored(connected_components(links), "near-duplicates")
-    if classes is None:
-        return found
     moved = found.select(F.col("node").alias("component"), F.col("component").alias("joined"))
-    return stored(classes.join(moved, "component", "left")
-                  .select("node", F.coalesce("joined", "component").alias("component"))
-                  .unionByName(found.join(classes, "node", "left_anti")), "near-duplicates")
+    return classes.join(moved, "component", "left") \
+        .select("node", F.coalesce("joined", "component").alias("component")) \
+        .unionByName(found.join(classes, "node", "left_anti"))
 
 
-def _classes(groups: DataFrame, texts: DataFrame, least: float, sketches: int) -> DataFrame:
+def _blocks(large: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of blocks of texts that together hold every pair of different classes in each ``part`` of
+    ``large`` (``doc_id``, ``component``, ``part``); one row for each block of a pair.
+
+    The largest class of a part has blocks of its own, which aren't paired with each other.
+    """
+    sizes = large.groupBy("part", "component").agg(F.count("*").alias("size")) \
+        .groupBy("part").agg(F.sum("size").alias("members"), F.max(F.struct("size", "component")).alias("main")) \
+        .where("members > main.size") \
+        .select("part", F.col("main.component").alias("main"),
+                F.ceil(F.col("main.size") / BLOCK).alias("main_blocks"),
+                F.ceil((F.col("members") - F.col("main.size")) / BLOCK).alias("blocks"))
+    place, in_main = F.xxhash64("doc_id"), F.col("component") == F.col("main")
+    return large.join(sizes, "part").select(
+        "doc_id", "component", "part",
+        F.when(in_main, F.col("blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "blocks")).alias("block"),
+        F.when(in_main, F.col("blocks")).otherwise(F.col("blocks") + F.col("main_blocks")).alias("partners")) \
+        .join(texts, "doc_id").groupBy("part", "block", "partners") \
+        .agg(F.collect_list(F.struct("component", "words")).alias("texts")) \
+        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("partners") - 1))) \
+        .select("part", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "texts")
+
+
+def _classes(groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Connected components of the similar texts among those that share a ``part`` of ``groups``
-    (``doc_id``, ``component``, ``part``). All texts of a new part share a run that the old one's don't,
-    so parts shrink with every pass and the passes end. Each pass joins the classes of the one before."""
-    classes = None
-    while True:
-        several = groups.groupBy("part").agg(F.count("*").alias("members")).where("members > 1")
-        groups = stored(groups.join(several, "part"), "near-duplicates")
-        links = _candidates(groups).join(texts.withColumnRenamed("doc_id", "u"), "u") \
-            .join(texts.select(F.col("doc_id").alias("v"), F.col("words").alias("other_words")), "v") \
-            .select("u_class", "v_class", "words", "other_words").mapInArrow(_verified(least), "u long, v long")
-        first, classes = classes is None, _joined(classes, stored(links, "near-duplicates"))
-
-        large = groups.where(F.col("members") > SMALL).select("part", "doc_id")
-        if first:
-            # Large groups with the same smallest text are mostly one family.
-            large = large.join(large.groupBy("part").agg(F.min("doc_id").alias("family")), "part") \
-                .select("doc_id", F.col("family").alias("part")).distinct()
-        large = large.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-            .withColumn("component", F.coalesce("component", "doc_id"))
-        rest = stored(large.join(_mixed(large, "part"), "part"), "near-duplicates")
-        if rest.isEmpty():
-            return classes
-        texts = stored(texts.join(rest.select("doc_id").distinct(), "doc_id", "left_semi"), "near-duplicates")
-        # A few members tell which runs to leave out. No text is dropped for that.
-        few = latest_per_key(rest.select("part", "doc_id").withColumn("place", F.pmod(
-            F.xxhash64("doc_id", "part"), F.lit(ASKED))), ["part", "place"], [F.xxhash64("doc_id").asc()])
-        shared = few.join(texts, "doc_id").select("part", "words").groupBy("part") \
-            .applyInArrow(_shared_runs, "part long, shared binary")
-        groups = stored(rest.drop("members").join(shared, "part").join(texts, "doc_id")
-                        .select("doc_id", "component", "part", "words", "shared")
-                        .mapInArrow(_other_runs(sketches),
-                                    "doc_id long, component long, part long, runs array<long>"),
-                        "near-duplicates") \
-            .select("doc_id", "component", F.explode("runs").alias("run"), "part") \
-            .select("doc_id", "component", F.xxhash64("part", "run").alias("part"))
+    (``doc_id``, ``component``, ``part``)."""
+    several = groups.groupBy("part").agg(F.count("*").alias("members")).where("members > 1")
+    groups = stored(groups.join(several, "part"), "near-duplicates")
+    links = _candidates(groups).join(texts.withColumnRenamed("doc_id", "u"), "u") \
+        .join(texts.select(F.col("doc_id").alias("v"), F.col("words").alias("other_words")), "v") \
+        .select("u_class", "v_class", "words", "other_words").mapInArrow(_verified(least), "u long, v long")
+    classes = stored(connected_components(stored(links, "near-duplicates")), "near-duplicates")
+
+    # Large groups with the same smallest text are mostly one family.
+    large = groups.where(F.col("members") > SMALL).select("part", "doc_id")
+    large = large.join(large.groupBy("part").agg(F.min("doc_id").alias("family")), "part") \
+        .select("doc_id", F.col("family").alias("part")).distinct() \
+        .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    links = stored(_blocks(stored(large, "near-duplicates"), texts).groupBy("part", "low", "high")
+                   .applyInArrow(_links(least), "u long, v long"), "near-duplicates")
+    return classes if links.isEmpty() else _joined(classes, links)
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, sketches: int = 24, kept: int = 4
@@ -239,7 +263,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, sketches: int = 24, kep
     texts = full.select("doc_id", "words").dropDuplicates(["doc_id"])
     groups = full.join(copies.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi") \
         .select("doc_id", F.col("doc_id").alias("component"), F.explode("sketches").alias("part"))
-    classes = _classes(groups, texts, least, sketches)
+    classes = _classes(groups, texts, least)
 
     return signed.select("doc_id", F.when(F.length("words") > 0, F.col("digest")).alias("digest")) \
         .join(copies, "digest", "left") \

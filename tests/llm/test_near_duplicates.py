@@ -72,6 +72,13 @@ def test_close_pairs_within_a_template_are_found(documents, prose):
     assert found == expected(rows) == {i: i - i % 2 for i in range(400)}
 
 
+def test_texts_that_share_only_a_template_are_found_in_a_large_group(documents, prose):
+    template = prose(320)
+    rows = [(i, f"{template} {prose(10 if i in (70, 71) else 90)}") for i in range(500)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(documents(rows)).collect()}
+    assert found == expected(rows) == {i: 70 if i == 71 else i for i in range(500)}
+
+
 def test_one_of_each_group_stays(documents, prose):
     text = prose(100)
     rows = [(3, text), (1, text + " end"), (2, prose(50)), (None, text), (4, None)]
