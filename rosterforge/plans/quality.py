@@ -116,29 +116,30 @@ PERSON_REFERENCES = tuple((name, "person_id") for name in TABLE_NAMES
 def orphan_references(t: SourceTables) -> DataFrame:
     """Rows whose person id (or audit request) does not exist, per (table, column).
 
-    References are first counted per distinct id, so a hot id crosses the shuffle as one
-    partial count per map task; the per-id counts are then anti-joined with the person ids in
-    one join for all tables.
+    References of all tables are first counted per distinct id in one aggregate, so a hot id crosses
+    the shuffle as one partial count per map task and no task holds an aggregate for each table. The
+    counts are then joined with the person ids in one outer join. Spark would push an anti join below
+    the aggregate, which makes a join and an aggregate for each table again.
     """
     refs = reduce(DataFrame.unionByName, [
-        t.read(name, [column]).groupBy(F.col(column).alias("id")).agg(
-            F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "id", "n")
-        for name, column in PERSON_REFERENCES])
-    persons = t.read("person", ["person_id"]).distinct().withColumnRenamed("person_id", "id")
-    person_orphans = refs.join(persons, "id", "left_anti") \
-        .groupBy("table_name", "column_name").agg(F.sum("n").alias("orphans"))
+        t.read(name, [column]).select(F.lit(number).alias("reference"), F.col(column).alias("id"))
+        for number, (name, column) in enumerate(PERSON_REFERENCES)]) \
+        .groupBy("id", "reference").agg(F.count(F.lit(1)).alias("n"))
+    persons = t.read("person", ["person_id"]).distinct() \
+        .select(F.col("person_id").alias("id"), F.lit(True).alias("known"))
+    person_orphans = refs.join(persons, "id", "left").where(F.col("known").isNull()) \
+        .groupBy("reference").agg(F.sum("n").alias("orphans"))
     requests = t.read("audit_request", ["person_id", "request_no"]).distinct()
     grade_orphans = t.read("audit_gpa", ["person_id", "request_no"]) \
         .groupBy("person_id", "request_no").agg(F.count(F.lit(1)).alias("n")) \
         .join(requests, ["person_id", "request_no"], "left_anti") \
         .agg(F.sum("n").alias("orphans")) \
-        .select(F.lit("audit_gpa").alias("table_name"), F.lit("request_no").alias("column_name"),
-                "orphans")
+        .select(F.lit(len(PERSON_REFERENCES)).alias("reference"), "orphans")
     checked = t.spark.createDataFrame(
-        [*PERSON_REFERENCES, ("audit_gpa", "request_no")], "table_name string, column_name string")
+        [(number, *names) for number, names in enumerate([*PERSON_REFERENCES, ("audit_gpa", "request_no")])],
+        "reference int, table_name string, column_name string")
     found = person_orphans.unionByName(grade_orphans)
-    return checked.join(found, ["table_name", "column_name"], "left") \
+    return checked.join(found, "reference", "left") \
         .select("table_name", "column_name",
                 F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint").alias("orphans"))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterforge import jobs
-from rosterforge.plans import roster
+from rosterforge.plans import quality, roster
 from rosterforge.sinks.text import describe_columns, row_total
 from rosterforge.sources.jdbc import bound_query
 from rosterforge.sources.tables import SourceTables
@@ -42,6 +42,11 @@ def test_plans_stay_in_the_jvm_without_pair_explosions(spark, name):
         assert windows
 
 
+def test_references_of_all_tables_are_counted_in_one_aggregate(spark):
+    plan = _plan(jobs.orphan_references(spark, snapshot("sf0.001")))
+    assert 0 < plan.count("HashAggregate") < 2 * len(quality.PERSON_REFERENCES)
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     plan = _plan(jobs.advisee_cohort(spark, snapshot("sf0.001")))
     assert "PushedFilters: [IsNotNull(primary_ind), IsNotNull(advisor_id), EqualTo(primary_ind,Y)" \
