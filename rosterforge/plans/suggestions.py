@@ -1,16 +1,16 @@
 """Stored addresses for sign-in addresses that aren't found, so that mistyped ones can be put right.
 
-An edit inserts, deletes or replaces one character. Texts within two edits of each other become equal
-once up to two characters are deleted from each. So a text is filed under the hash of everything that
-such deletions leave of it, and only texts that share a hash are compared. As an address that isn't
-found always ends in the institutional suffix, only the part before it (the stem) is filed.
-
-A long stem leaves too many remains. It is cut into three segments instead, one of which two edits
-leave whole and at most two places away.
+An edit inserts, deletes or replaces one character. As an address that isn't found always ends in the
+institutional suffix, only the part before it (the stem) is searched for. A stored stem is cut into four
+pieces, and two edits leave at least two of them whole. So it is filed under the hash of every two
+pieces, and only stems that share such a hash are compared. The number of hashes is the same for every
+length.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,51 +20,48 @@ from rosterforge.plans.identity import identity_directory, screen_identities
 from rosterforge.sources.tables import SourceTables
 
 EDITS = 2
-#: Stems of this length or more are filed by segments.
-LONG = 30
-
-
-def _without(text: str, place: str) -> Column:
-    """``text`` without the character at ``place``."""
-    return F.concat(F.col(text).substr(F.lit(1), F.col(place) - 1),
-                    F.col(text).substr(F.col(place) + 1, F.length(text)))
-
+PIECES = 4
+#: Characters in the last two pieces together. Addresses of people with the same name differ in a number
+#: at the end. Short pieces there keep the stems that share any two pieces few.
+TAIL = 6
 
-def _remains(stems: DataFrame) -> DataFrame:
-    """``stems`` (``stem``, ``edits`` and more) with a ``key`` for each text that is left after deleting
-    up to ``edits`` (0 to 2) characters. The second one deleted always follows the first."""
-    none = F.array(F.lit(0))
-    once = stems.withColumn("i", F.explode(
-        F.when(F.col("edits") > 0, F.sequence(F.lit(0), F.length("stem"))).otherwise(none))) \
-        .withColumn("once", F.when(F.col("i") == 0, F.col("stem")).otherwise(_without("stem", "i")))
-    more = (F.col("edits") > 1) & (F.col("i") > 0) & (F.col("i") <= F.length("once"))
-    return once.withColumn("j", F.explode(
-        F.when(more, F.concat(none, F.sequence("i", F.length("once")))).otherwise(none))) \
-        .withColumn("key", F.xxhash64(F.when(F.col("j") == 0, F.col("once")).otherwise(_without("once", "j")))) \
-        .drop("stem", "edits", "i", "once", "j")
 
+def _key(stem: Column, size: Column, edited: tuple[int, int], between: int = 0, longer: int = 0) -> Column:
+    """Hash of the pieces of a stored stem of ``size`` characters other than the two ``edited`` ones.
 
-def _segment(text: Column, size: Column, number: int, shift: int = 0) -> Column:
-    """Hash of one of three segments that a text of ``size`` has, as found ``shift`` places on in ``text``."""
-    width = F.floor(size / (EDITS + 1)).cast("int")
-    return F.xxhash64(size, F.lit(number), text.substr(width * number + shift + 1, width))
+    They are read from ``stem``, which is ``longer`` by some characters; pieces between the edited ones
+    start ``between`` places further on in it.
+    """
+    tail = F.least(size, F.lit(TAIL))
+    front = size - tail
+    cuts = [F.lit(0), F.shiftright(front, 1), front, size - F.shiftright(tail, 1), size]
+    kept = []
+    for piece in (p for p in range(PIECES) if p not in edited):
+        moved = 0 if piece < edited[0] else between if piece < edited[1] else longer
+        kept.append(stem.substr(cuts[piece] + moved + 1, cuts[piece + 1] - cuts[piece]))
+    return F.xxhash64(size, F.lit(edited[0] * PIECES + edited[1]), *kept)
 
 
 def _filed(stems: DataFrame) -> DataFrame:
     """Stored ``stems`` with each ``key`` that they are filed under."""
-    stem, size = F.col("stem"), F.length("stem")
-    segments = F.array(*[_segment(stem, size, number) for number in range(EDITS + 1)])
-    return _remains(stems.where(size < LONG)).unionByName(
-        stems.where(size >= LONG).withColumn("key", F.explode(segments)).drop("stem", "edits"))
+    keys = [_key(F.col("stem"), F.length("stem"), edited) for edited in combinations(range(PIECES), EDITS)]
+    return stems.withColumn("key", F.explode(F.array(*keys))).drop("stem", "edits")
 
 
 def _looked_up(stems: DataFrame) -> DataFrame:
-    """``stems`` with each ``key`` under which stems within two edits are filed."""
-    stem, size, near = F.col("stem"), F.length("stem"), range(-EDITS, EDITS + 1)
-    segments = F.array(*[_segment(stem, size + longer, number, shift)
-                         for longer in near for number in range(EDITS + 1) for shift in near])
-    return _remains(stems.where(size < LONG + EDITS).withColumn("edits", F.lit(EDITS))).unionByName(
-        stems.where(size >= LONG - EDITS).withColumn("key", F.explode(segments)).drop("stem"))
+    """``stems`` with each ``key`` under which stems within two edits are filed.
+
+    Between two edited pieces the first edit has moved the text by one place at most, and the second
+    one makes up the difference in length. Two edits in one piece count as edits of neighbours.
+    """
+    def moves(edited: tuple[int, int], longer: int) -> list[int]:
+        neighbours = edited[1] - edited[0] == 1
+        return [0] if neighbours else [places for places in (-1, 0, 1) if abs(longer - places) <= 1]
+
+    keys = [_key(F.col("stem"), F.length("stem") - longer, edited, between, longer)
+            for longer in range(-EDITS, EDITS + 1) for edited in combinations(range(PIECES), EDITS)
+            for between in moves(edited, longer)]
+    return stems.withColumn("key", F.explode(F.array(*keys))).drop("stem")
 
 
 def _stems(address: Column, suffix: str) -> Column:
@@ -95,5 +92,5 @@ def address_suggestions(t: SourceTables, requests: DataFrame | None = None,
     filed = _filed(identity_directory(t).select(F.col("address").alias("suggestion"), "person_id")
                    .select("*", F.inline(_stems(F.col("suggestion"), suffix))))
     return lookups.join(filed, "key") \
-        .select("address", "suggestion", F.levenshtein("address", "suggestion").alias("edits"), "person_id") \
+        .select("address", "suggestion", F.levenshtein("address", "suggestion", EDITS).alias("edits"), "person_id") \
         .where(F.col("edits").between(1, EDITS)).distinct()

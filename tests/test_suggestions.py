@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from rosterforge.plans import suggestions
 from rosterforge.plans.suggestions import address_suggestions
 from rosterforge.sources.tables import SourceTables
 
@@ -52,3 +53,12 @@ def test_equals_all_pairs_by_edit_distance(spark):
     assert found.columns == ["address", "suggestion", "edits", "person_id"]
     assert sorted(map(tuple, found.collect())) == expected
     assert len(expected) > 40
+
+
+def test_long_addresses_have_no_more_keys_than_short_ones(spark):
+    """The stems are made up."""
+    stems = spark.createDataFrame([("ana.li7", 2), ("maria.fernandez40516", 2), ("m" * 300, 2)], "stem string, edits int")
+    for keys, most in ((suggestions._filed(stems.withColumn("suggestion", stems.stem)), 6),
+                       (suggestions._looked_up(stems.withColumn("suggestion", stems.stem)), 42)):
+        counts = [row["count"] for row in keys.groupBy("suggestion").count().collect()]
+        assert len(counts) == 3 and max(counts) <= most
