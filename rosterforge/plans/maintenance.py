@@ -27,14 +27,19 @@ from rosterforge.sources.tables import SourceTables
 ROSTER_KEY = ("advisor_id", "person_id", "program", "campus")
 
 
-def _group_digests(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: row count and an order-insensitive sum of row hashes."""
-    others = [c for c in rows.columns if c not in keys]
-    # The hash skips NULLs, so each column also says whether it holds one.
-    row_hash = F.xxhash64(*[x for c in others for x in (F.col(c), F.col(c).isNull())]) \
-        .cast("decimal(38,0)")
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
-                                   F.sum(row_hash).alias("_digest"))
+def _changed_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys whose rows differ between ``old`` and ``new``, by their number and an order-insensitive
+    sum of row hashes. Both sides meet in one aggregation, where NULL key parts are equal."""
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        others = [c for c in rows.columns if c not in keys]
+        # The hash skips NULLs, so each column also says whether it holds one.
+        row_hash = F.xxhash64(*[x for c in others for x in (F.col(c), F.col(c).isNull())])
+        return rows.select(*keys, F.lit(sign).alias("_rows"),
+                           (row_hash.cast("decimal(20,0)") * sign).cast("decimal(28,0)").alias("_digest"))
+
+    return signed(old, -1).unionByName(signed(new, 1)).groupBy(*keys) \
+        .agg(F.sum("_rows").alias("_rows"), F.sum("_digest").alias("_digest")) \
+        .where("_rows != 0 or _digest != 0").select(*keys)
 
 
 def merge_roster(spark: SparkSession, new_rows: DataFrame, table_path: str,
@@ -52,16 +57,10 @@ def merge_roster(spark: SparkSession, new_rows: DataFrame, table_path: str,
         table.overwrite(fresh)
         fresh.unpersist()
         return table
-    old = _group_digests(table.read(), keys)
-    new = _group_digests(fresh, keys)
-    joined = old.alias("o").join(new.alias("n"), null_safe_keys(old, new, keys), "full_outer")
-    differs = ~(F.col("o._rows").eqNullSafe(F.col("n._rows"))
-                & F.col("o._digest").eqNullSafe(F.col("n._digest")))
-    changed = joined.where(differs).select(
-        *[F.coalesce(F.col(f"o.{k}"), F.col(f"n.{k}")).alias(k) for k in keys])
-    # A key present on both sides with NULL parts is rebuilt from either side's values.
+    changed = _changed_keys(table.read(), fresh, keys).persist()
     updates = fresh.join(changed, null_safe_keys(fresh, changed, keys), "left_semi")
     table.replace_keys(updates, changed)
+    changed.unpersist()
     fresh.unpersist()
     return table
 

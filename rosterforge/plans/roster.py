@@ -19,7 +19,7 @@ from rosterforge import rules
 from rosterforge.functions.columns import case_label, ceil_divide, concat_fields, is_unset
 from rosterforge.operators.latest import latest_per_key
 from rosterforge.operators.lists import ordered_list
-from rosterforge.operators.pivot import pivot_categories
+from rosterforge.operators.pivot import pivot_categories, pivot_latest
 from rosterforge.operators.relational import restrict_to_cohort
 from rosterforge.rules import RosterOptions
 from rosterforge.sources.tables import SourceTables
@@ -192,8 +192,10 @@ def attribute_history(t: SourceTables, persons: DataFrame | None = None,
 def current_attributes(t: SourceTables, persons: DataFrame | None = None,
                        categories=rules.ATTRIBUTE_CATEGORIES) -> DataFrame:
     """The categories of each path's latest attribute term; older terms never carry forward."""
-    groups = attribute_history(t, persons, categories)
-    return latest_per_key(groups, ["person_id", "path_no"], [F.col("term").desc_nulls_first()])
+    attributes = t.read("attribute", ["person_id", "path_no", "term", "code"])
+    if persons is not None:
+        attributes = restrict_to_cohort(attributes, persons, "person_id")
+    return pivot_latest(attributes, ["person_id", "path_no"], "term", "code", categories)
 
 
 def _typed_contacts(t: SourceTables, contacts: DataFrame, kind: str) -> DataFrame:

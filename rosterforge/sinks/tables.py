@@ -5,7 +5,8 @@ some keys rewrites only the buckets that hold them, through Spark's dynamic part
 overwrite: the new content of those buckets is first written to a staging folder under the
 shared checkpoint folder, then swapped in bucket by bucket. Every written bucket carries one
 marker row, so a bucket whose keys all disappear is still rewritten (empty of data) rather
-than left stale. The markers also tell how many buckets a stored table has.
+than left stale. The markers also tell how many buckets a stored table has. Rows are brought together
+by bucket before they are written, else every task would add a small file to every bucket.
 
 A log beside the table (``<path>.swaps``) names each staged copy before its swap begins. A swap
 that a stop cut short is finished from that copy by the next reader or writer.
@@ -104,7 +105,7 @@ class KeyedTable:
             self._log_swap(staging, "done")  # its content is about to be replaced
         content = self._with_helpers(rows, self.new_buckets).unionByName(
             self._markers(list(range(self.new_buckets)), rows))
-        content.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        content.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
 
     def replace_keys(self, updates: DataFrame, touched: DataFrame) -> list[int]:
         """Remove the rows of every key in ``touched`` and add ``updates``.
@@ -125,7 +126,7 @@ class KeyedTable:
         content = self._with_helpers(kept.unionByName(updates.select(*kept.columns)), buckets) \
             .unionByName(self._markers(affected, kept))
         staging = job_folder(self.spark, "staging")
-        content.write.parquet(staging)
+        content.repartition(BUCKET).write.parquet(staging)
         self._log_swap(staging, "staged")
         self._swap(staging)
         return affected

@@ -44,3 +44,17 @@ def test_a_swap_that_was_cut_short_is_finished_on_the_next_read(spark, scratch_d
         patched.setattr(KeyedTable, "_swap", stopped)
         KeyedTable(spark, path, ["k"]).replace_keys(new, new.select("k"))
     assert rows_of(KeyedTable(spark, path, ["k"])) == [(0, "new"), *((k, "old") for k in range(1, 9))]
+
+
+def test_each_bucket_is_written_as_one_file(spark, scratch_dir):
+    path = scratch_dir + "/table"
+
+    def buckets_and_files() -> tuple[int, int]:
+        files = [row[0] for row in spark.read.parquet(path).select("_metadata.file_path").distinct().collect()]
+        return len({file.rsplit("/", 1)[0] for file in files}), len(files)
+    table = KeyedTable(spark, path, ["k"], 3)
+    table.overwrite(spark.range(0, 90, 1, 6).selectExpr("id AS k", "'old' AS v"))
+    assert buckets_and_files() == (3, 3)
+    new = spark.range(0, 90, 1, 6).selectExpr("id AS k", "'new' AS v")
+    table.replace_keys(new, new.select("k"))
+    assert buckets_and_files() == (3, 3)
