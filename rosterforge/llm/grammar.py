@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterforge.llm.tokens import crc32, encode
+from rosterforge.llm.tokens import crc32, encode_all
 
 #: Symbols below are token ids.
 FIRST_RULE = 1 << 20
@@ -51,27 +51,32 @@ def compress(ids: np.ndarray, rounds: int = 12, least: int = 8
         first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         counts = np.diff(first, append=len(ranked))
         frequent = np.flatnonzero(counts >= least)
-        frequent = frequent[np.argsort(counts[frequent], kind="stable")]
-        held, times = np.zeros((2, 1 << SLOT_BITS), np.int64)
         slot = _slots(ranked[first[frequent]], turn)
-        held[slot], times[slot] = ranked[first[frequent]], counts[frequent]
-        slot = _slots(pairs, turn)
         # The slot breaks ties, else only the first pair of a repeated phrase would win.
-        weight = np.where(held[slot] == pairs, times[slot] << SLOT_BITS | slot, 0)
-        weight[weight < least << SLOT_BITS] = 0
-        before, after = np.append(0, weight[:-1]), np.append(weight[1:], 0)
+        order = np.argsort(counts[frequent] << SLOT_BITS | slot, kind="stable")
+        distinct, slot = ranked[first[frequent[order]]], slot[order]
+        # Ranks by frequency; 0 stands for pairs that stay.
+        held, ranks = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(1 << SLOT_BITS, np.int32)
+        held[slot], ranks[slot] = distinct, np.arange(1, len(slot) + 1)
+        slot = _slots(pairs, turn)
+        rank = np.append(ranks[slot] * (held[slot] == pairs), 0)
+        wins = (rank[:-1] > 0) & (rank[:-1] >= rank[1:])
+        wins[1:] &= rank[1:-1] > rank[:-2]
         # In a run of one symbol every second pair is taken.
-        place = np.arange(len(pairs))
-        start = np.maximum.accumulate(np.where(np.append(True, pairs[1:] != pairs[:-1]), place, 0))
-        second = (place > start) & ((place - start) % 2 == 0)
-        at = np.flatnonzero(((weight > before) | second) & (weight >= after) & (weight > 0))
-        chosen, which, taken = np.unique(slot[at], return_inverse=True, return_counts=True)
-        used = taken > 2
-        at, which = at[used[which]], which[used[which]]
+        later = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+        place = np.arange(len(later))
+        start = np.maximum.accumulate(np.where(np.diff(later, prepend=-1) != 1, place, 0))
+        second = later[(place - start) % 2 == 1]
+        wins[second] = (rank[second] > 0) & (rank[second] >= rank[second + 1])
+        at = np.flatnonzero(wins)
+        which = rank[at] - 1
+        used = np.bincount(which, minlength=len(distinct)) > 2
+        kept = used[which]
+        at, which = at[kept], which[kept]
         if len(at) * 100 < len(symbols):
             break
         number = FIRST_RULE + len(sizes) + np.cumsum(used) - 1
-        distinct = held[chosen[used]]
+        distinct = distinct[used]
         new = np.stack([distinct >> 32, distinct & 0xFFFFFFFF], axis=1)
         length = np.where(new < FIRST_RULE, 1, np.append(sizes, 1)[np.maximum(new - FIRST_RULE, 0)
                                                                    .clip(max=len(sizes))])
@@ -106,6 +111,18 @@ def read_range(symbols: np.ndarray, rules: np.ndarray, sizes: np.ndarray, start:
     return expand(symbols[low:high], rules)[start - skipped:end - skipped]
 
 
+def expand_all(symbols: np.ndarray, rules: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``expand`` for a whole shard: every rule is expanded once and then copied."""
+    tokens = np.append(expand(np.arange(FIRST_RULE, FIRST_RULE + len(rules)), rules), symbols.astype(np.uint32))
+    starts = np.arange(len(tokens) - len(symbols), len(tokens))
+    width = np.ones(len(symbols), np.int64)
+    inner = np.flatnonzero(symbols >= FIRST_RULE)
+    which = symbols[inner] - FIRST_RULE
+    width[inner], starts[inner] = sizes[which], (np.cumsum(sizes, dtype=np.int64) - sizes)[which]
+    ends = np.cumsum(width)
+    return tokens[np.repeat(starts - ends + width, width) + np.arange(width.sum())]
+
+
 def _shards(tokenizer: str, end_id: int, shard_tokens: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, names, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
@@ -122,9 +139,9 @@ def _shards(tokenizer: str, end_id: int, shard_tokens: int):
             return pa.RecordBatch.from_arrays(arrays, ["part", "shard", "doc_ids", "lengths", "n_tokens",
                                                        "left", "right", "sizes", "symbols"])
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode_all(tokenizer, batch.column("text"))):
                 names.append(doc_id)
-                texts.append(np.append(encode(tokenizer, text.as_py()), np.uint32(end_id)))
+                texts.append(np.append(ids, np.uint32(end_id)))
                 size += len(texts[-1])
                 if size >= shard_tokens:
                     yield shard()
@@ -152,7 +169,7 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             value = lambda name: batch.column(name)[row].values.to_numpy()
-            ids = expand(value("symbols"), np.stack([value("left"), value("right")], axis=1))
+            ids = expand_all(value("symbols"), np.stack([value("left"), value("right")], axis=1), value("sizes"))
             ends = np.cumsum(value("lengths"))
             count = len(ends)
             yield pa.RecordBatch.from_arrays([

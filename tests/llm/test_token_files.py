@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from rosterforge.llm.grammar import compress, expand, read_index, read_range, write_tokens
+from rosterforge.llm import grammar, tokens
+from rosterforge.llm.grammar import compress, expand, expand_all, read_index, read_range, write_tokens
 from rosterforge.llm.separators import count_tokens
-from rosterforge.llm.tokens import crc32, encode
+from rosterforge.llm.tokens import crc32, encode, encode_all
 
 
 def test_grammar_round_trip_and_random_access():
@@ -22,6 +25,7 @@ def test_grammar_round_trip_and_random_access():
         ids = ids.astype(np.uint32)
         symbols, rules, sizes = compress(ids)
         assert np.array_equal(expand(symbols, rules), ids)
+        assert np.array_equal(expand_all(symbols, rules, sizes), ids)
         for a, b in rng.integers(0, len(ids) + 1, (20, 2)):
             a, b = sorted((int(a), int(b)))
             assert np.array_equal(read_range(symbols, rules, sizes, a, b), ids[a:b])
@@ -63,3 +67,30 @@ def test_words_get_the_ids_of_whole_texts(name):
     for _ in range(3000):
         text = "".join(chosen.choices(parts, k=chosen.randint(1, 14)))
         assert encode(path, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+@pytest.mark.parametrize("group", [1, 1 << 22])
+@pytest.mark.parametrize("special", [True, False])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_texts_get_the_ids_of_each(name, special, group, monkeypatch):
+    monkeypatch.setattr(tokens, "GROUP_PARTS", group)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = not special
+    parts = ["a", "B", "the", "Word", "é", "É", "e\u0301", "ß", "中", "'", "'s", "'LL", " ", "  ", "\n", "\t", "\xa0",
+             ".", "!", "1", "23", "²", "_", "<|", "<|endoftext|>", "÷", "×", "İ", "Σ", "[", "\x00"]
+    chosen = random.Random(5)
+    texts = [None] * 130 + ["".join(chosen.choices(parts, k=chosen.randint(0, 14))) for _ in range(3000)] + [""]
+    got = [ids.tolist() for ids in encode_all(path, pa.array(texts), special)]
+    assert got == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert list(encode_all(path, pa.array([], pa.string()))) == []
+
+
+def test_stored_texts_share_the_encoding_of_their_parts(prose, monkeypatch):
+    calls, plain = [], tokens.encode_whole
+    monkeypatch.setattr(tokens, "encode_whole", lambda tokenizer, text: calls.append(text) or plain(tokenizer, text))
+    batch = pa.record_batch({"doc_id": range(200), "text": [prose(50) + ", " + prose(50) + "." for _ in range(200)]})
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(grammar.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    assert sum(shard.num_rows for shard in grammar._shards(path, 1, 1 << 20)([batch])) == 1
+    assert sorted(calls) == [",", "."]
